@@ -95,7 +95,7 @@ def resolve_lesson(events: DataFrame, schedules: DataFrame, event_key: str, slot
 
 
 # ---------------------------------------------------------------- device route
-def decode_device_requests(requests: DataFrame) -> DataFrame:
+def decode_device_requests(requests: DataFrame, dedupe: bool = True) -> DataFrame:
     """One row per distinct request with typed body fields and its wall-clock time.
 
     The body is parsed before anything shuffles, and only the fields the route
@@ -111,17 +111,19 @@ def decode_device_requests(requests: DataFrame) -> DataFrame:
                       bodies.text_field(F.col("_v"), "credential_value").alias("credential_value"),
                       (bodies.text_field(F.col("_v"), "image_base64") != "").alias("has_image"),
                       bodies.text_field(F.col("_v"), "client_timestamp").alias("client_timestamp")))
-    return (parsed.dropDuplicates(["request_id"])
-            .withColumn("recorded_at", wall_clock("received_at")))
+    if dedupe:
+        parsed = parsed.dropDuplicates(["request_id"])
+    return parsed.withColumn("recorded_at", wall_clock("received_at"))
 
 
-def device_prechecks(requests: DataFrame, devices: DataFrame, credentials: DataFrame) -> DataFrame:
+def device_prechecks(requests: DataFrame, devices: DataFrame, credentials: DataFrame,
+                     dedupe: bool = True) -> DataFrame:
     """Everything of the device route except the repeat-scan flag, lesson and name.
 
     Adds ``reason`` for rejected rows, ``status`` (rejected, processing or
     null for rows still to be judged) and the matched person.
     """
-    d = resolve_device(decode_device_requests(requests), devices)
+    d = resolve_device(decode_device_requests(requests, dedupe), devices)
     reason = (F.when(F.col("key_reason").isNotNull(), F.col("key_reason"))
               .when(~F.col("body_ok"), F.lit("invalid_body"))
               .when(~F.col("method").isin(*DEVICE_METHODS), F.lit("invalid_method"))
@@ -149,7 +151,7 @@ def device_prechecks(requests: DataFrame, devices: DataFrame, credentials: DataF
 
 
 def flag_repeat_scans(scans: DataFrame, history: DataFrame | None = None,
-                      window_s: int = DUPLICATE_WINDOW_S) -> DataFrame:
+                      window_s: int = DUPLICATE_WINDOW_S, keep_history: bool = False) -> DataFrame:
     """Mark scans whose previous scan of the same person and method is under ``window_s`` old.
 
     Order is ``(recorded_at, request_id)``; a flagged scan still counts as the
@@ -157,7 +159,8 @@ def flag_repeat_scans(scans: DataFrame, history: DataFrame | None = None,
     busy card never lands in a single task; the first scan of a day then looks
     up the last scan of the previous day through a small per-day aggregate.
     ``history`` optionally supplies earlier logged scans (same columns) that
-    count as previous scans but are not returned.
+    count as previous scans; they are returned too (with ``_new`` false) only
+    when ``keep_history`` is set.
     """
     base = scans.withColumn("_new", F.lit(True))
     if history is not None:
@@ -171,9 +174,10 @@ def flag_repeat_scans(scans: DataFrame, history: DataFrame | None = None,
     base = base.join(last_of_day, PERSON_KEY + ["_day"], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_prev_day_last"))
     gap = F.timestamp_diff("SECOND", prev, F.col("recorded_at"))
-    return (base.filter("_new")
-            .withColumn("is_repeat", F.coalesce(gap < window_s, F.lit(False)))
-            .drop("_new", "_day", "_prev", "_prev_day_last"))
+    out = base.withColumn("is_repeat", F.coalesce(gap < window_s, F.lit(False)))
+    if keep_history:
+        return out.drop("_day", "_prev", "_prev_day_last")
+    return out.filter("_new").drop("_new", "_day", "_prev", "_prev_day_last")
 
 
 def device_checkin(requests: DataFrame, devices: DataFrame, credentials: DataFrame,
@@ -188,19 +192,22 @@ def device_checkin(requests: DataFrame, devices: DataFrame, credentials: DataFra
     pre = device_prechecks(requests, devices, credentials)
     judged = pre.filter(F.col("status").isNull())
     rest = pre.filter(F.col("status").isNotNull())
-    flagged = flag_repeat_scans(judged, history)
+    flagged = finish_scans(flag_repeat_scans(judged, history), people, schedules)
+    rest = (rest.withColumn("schedule_id", F.lit(None).cast("string"))
+            .withColumn("person_name", F.lit(None).cast("string")))
+    extra = ["default_class_id", "client_timestamp", "received_at", "credential_hash"]
+    return flagged.select(*DEVICE_CHECKIN_COLUMNS, *extra).unionByName(
+        rest.select(*DEVICE_CHECKIN_COLUMNS, *extra))
+
+
+def finish_scans(flagged: DataFrame, people: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Status and reason from the repeat flag, then the running lesson and the person's name."""
     flagged = flagged.withColumn(
         "status", F.when(F.col("is_repeat"), F.lit("accepted_with_flag")).otherwise(F.lit("accepted"))
     ).withColumn("reason", F.when(F.col("is_repeat"), F.lit(DUPLICATE_REASON))).drop("is_repeat")
     flagged = resolve_lesson(flagged, schedules, "default_class_id", "class_id")
-    flagged = flagged.join(person_names(people), ["person_id", "person_type"], "left").withColumn(
+    return flagged.join(person_names(people), ["person_id", "person_type"], "left").withColumn(
         "person_name", F.coalesce(F.col("full_name"), F.lit(""))).drop("full_name")
-    rest = (rest.withColumn("schedule_id", F.lit(None).cast("string"))
-            .withColumn("person_name", F.lit(None).cast("string")))
-    cols = ["request_id", "status", "reason", "device_id", "school_id", "person_id", "person_type",
-            "person_name", "method", "event_type", "schedule_id", "recorded_at"]
-    extra = ["default_class_id", "client_timestamp", "received_at", "credential_hash"]
-    return flagged.select(*cols, *extra).unionByName(rest.select(*cols, *extra))
 
 
 DEVICE_CHECKIN_COLUMNS = ["request_id", "status", "reason", "device_id", "school_id", "person_id",

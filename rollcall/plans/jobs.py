@@ -325,3 +325,67 @@ def buddy_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def correction_patch_table(spark: SparkSession, root: str) -> DataFrame:
     return correction_patches(Tables(spark, root).attendance_correction_log)
+
+
+# ---------------------------------------------------------------- incremental batches
+UPSERT_SPLIT = "2026-09-01T00:00:00+07:00"  # midnight starting 1 September on Asia/Jakarta wall clock
+
+
+def aggregate_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Two incremental runs into the event log and daily table, the second re-run once.
+
+    Run 1 takes the requests received before the split, run 2 all later
+    ones. Run 2 sees the events of run 1 for its repeat-scan flags, rewrites
+    only the daily partitions it touches, and repeating it changes nothing.
+    """
+    from rollcall.streaming.incremental import EventLogWriter
+    from rollcall.streaming.streams import daily_hook
+    t = Tables(spark, root)
+    base_dir = new_run_dir(spark, "upsert")
+    log_path, daily_path = eventlog.child(base_dir, "events"), eventlog.child(base_dir, "daily")
+    writer = EventLogWriter(root, log_path, [daily_hook(log_path, daily_path)])
+    first = F.col("received_at") < F.lit(UPSERT_SPLIT).cast("timestamp")
+    rest = ~first
+    writer.apply(spark, t.device_requests.filter(first), t.teacher_requests.filter(first), 1)
+    writer.apply(spark, t.device_requests.filter(rest), t.teacher_requests.filter(rest), 2)
+    writer.apply(spark, t.device_requests.filter(rest), t.teacher_requests.filter(rest), 3)
+    from rollcall.streaming.streams import read_derived
+    return read_derived(spark, daily_path).select(*DAILY_COLUMNS)
+
+
+# ---------------------------------------------------------------- export
+EXPORT_AS_OF = "2026-10-05 00:00:00"
+
+
+def export_candidates(spark: SparkSession, root: str) -> DataFrame:
+    """Corrected daily and lesson rows, routed to their target tables."""
+    from rollcall.operators import export
+    ev = base.event_log(spark, root)
+    return export.route(export.export_rows(base.corrected_daily(spark, root, ev),
+                                           base.corrected_period(spark, root, ev)))
+
+
+def run_export(spark: SparkSession, rows: DataFrame, out_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
+    """Export the pending rows: write them per target table and date, log them as pending.
+
+    Returns the rows exported by this run; a second run without changes
+    finds nothing pending.
+    """
+    from rollcall.operators import export
+    log_path = eventlog.child(out_dir, "sync_log")
+    log = spark.read.parquet(log_path) if eventlog.table_exists(spark, log_path) else None
+    pending = eventlog.staged(spark, export.sync_pending(rows, log),
+                              new_run_dir(spark, "export-batch"))
+    routed = pending.filter(F.col("target_table").isNotNull())
+    (routed.write.mode("append").partitionBy("target_table", "date")
+     .parquet(eventlog.child(out_dir, "exported")))
+    export.sync_records(pending, as_of).write.mode("append").parquet(log_path)
+    return pending
+
+
+def sync_export(spark: SparkSession, root: str) -> DataFrame:
+    """Route every pending attendance row; a second run over unchanged rows exports nothing."""
+    out = new_run_dir(spark, "sync")
+    first = run_export(spark, export_candidates(spark, root), out)
+    run_export(spark, export_candidates(spark, root), out)
+    return first.select("source_table", "source_id", "target_table", "date", "status")
