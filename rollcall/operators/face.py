@@ -25,9 +25,14 @@ def best_template_function():
 
     def best(probes: pd.DataFrame, templates: pd.DataFrame) -> pd.DataFrame:
         if probes.empty:
-            return pd.DataFrame({"request_id": [], "template_id": [], "cosine": []})
+            return pd.DataFrame({"request_id": pd.Series([], dtype="int64"),
+                                 "template_id": pd.Series([], dtype="object"),
+                                 "cosine": pd.Series([], dtype="float64")})
         if templates.empty:
-            return pd.DataFrame({"request_id": probes["request_id"], "template_id": None, "cosine": np.nan})
+            n = len(probes)
+            return pd.DataFrame({"request_id": probes["request_id"].to_numpy(dtype="int64"),
+                                 "template_id": pd.Series([None] * n, dtype="object"),
+                                 "cosine": np.full(n, np.nan)})
         # ties go to the smallest template id: sort by id, argmax takes the first maximum
         templates = templates.sort_values("id", kind="mergesort")
         p = np.stack(probes["embedding"].to_numpy()).astype(np.float64)
@@ -36,9 +41,9 @@ def best_template_function():
         t /= np.maximum(np.linalg.norm(t, axis=1, keepdims=True), 1e-12)
         sims = p @ t.T
         pick = sims.argmax(axis=1)
-        return pd.DataFrame({"request_id": probes["request_id"].to_numpy(),
-                             "template_id": templates["id"].to_numpy()[pick],
-                             "cosine": sims[np.arange(len(pick)), pick]})
+        return pd.DataFrame({"request_id": probes["request_id"].to_numpy(dtype="int64"),
+                             "template_id": pd.Series(templates["id"].to_numpy()[pick], dtype="object"),
+                             "cosine": sims[np.arange(len(pick)), pick].astype("float64")})
 
     return best
 
