@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 SCHOOL_ZONE = "Asia/Jakarta"
 EARTH_RADIUS_M = 6371000.0
-EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def epoch_ntz() -> Column:
+    """``1970-01-01 00:00:00`` as a ``timestamp_ntz`` literal."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def col(c) -> Column:
@@ -30,12 +34,12 @@ def wall_clock(instant, zone: str = SCHOOL_ZONE) -> Column:
     zone.
     """
     shifted = F.unix_seconds(F.from_utc_timestamp(col(instant), zone))
-    return F.timestamp_add("SECOND", shifted, EPOCH_NTZ)
+    return F.timestamp_add("SECOND", shifted, epoch_ntz())
 
 
 def epoch_seconds_of_wall_clock(ts) -> Column:
     """Seconds since 1970-01-01 00:00:00 of a ``timestamp_ntz`` wall clock."""
-    return F.timestamp_diff("SECOND", EPOCH_NTZ, col(ts))
+    return F.timestamp_diff("SECOND", epoch_ntz(), col(ts))
 
 
 def second_of_day(ts) -> Column:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from rollcall.functions.columns import EPOCH_NTZ, epoch_seconds_of_wall_clock, hms_of, hms_to_seconds
+from rollcall.functions.columns import epoch_ntz, epoch_seconds_of_wall_clock, hms_of, hms_to_seconds
 from rollcall.operators import checkin, rollup
 from rollcall.operators.devices import credited_heartbeats
 from rollcall.sources import eventlog
@@ -188,7 +188,7 @@ def latest_flags(spark: SparkSession, out_path: str) -> DataFrame:
     g = rows.groupBy("request_id").agg(F.max_by(F.struct("person_id", "person_type", "method", "t", "flagged"),
                                                 "batch").alias("r"))
     return g.select("request_id", "r.person_id", "r.person_type", "r.method",
-                    F.timestamp_add("SECOND", F.col("r.t"), EPOCH_NTZ).alias("recorded_at"), "r.flagged")
+                    F.timestamp_add("SECOND", F.col("r.t"), epoch_ntz()).alias("recorded_at"), "r.flagged")
 
 
 # ---------------------------------------------------------------- heartbeats
@@ -266,8 +266,8 @@ def current_outages(spark: SparkSession, out_path: str) -> DataFrame:
     rows = spark.read.parquet(out_path)
     g = rows.groupBy("device_id", "gap_start").agg(F.max_by(F.struct("gap_end", "active"), "batch").alias("r"))
     g = g.filter("r.active")
-    return g.select("device_id", F.timestamp_add("SECOND", F.col("gap_start"), EPOCH_NTZ).alias("gap_start"),
-                    F.timestamp_add("SECOND", F.col("r.gap_end"), EPOCH_NTZ).alias("gap_end"),
+    return g.select("device_id", F.timestamp_add("SECOND", F.col("gap_start"), epoch_ntz()).alias("gap_start"),
+                    F.timestamp_add("SECOND", F.col("r.gap_end"), epoch_ntz()).alias("gap_end"),
                     (F.col("r.gap_end") - F.col("gap_start")).cast("bigint").alias("gap_s"))
 
 
