@@ -57,11 +57,15 @@ DEVICE_BODY_FIELDS = ["method", "event_type", "credential_value", "image_base64"
 
 
 def device_body_valid(v) -> Column:
-    """A JSON object whose known fields are all text (or null)."""
-    ok = is_object(v)
-    for name in DEVICE_BODY_FIELDS:
-        ok = ok & text_field_ok(v, name)
-    return F.coalesce(ok, F.lit(False))
+    """A JSON object whose known top-level fields are all text (or null).
+
+    One ``schema_of_variant`` call per row gives every field's type; a known
+    field typed other than STRING or VOID makes the body invalid.
+    """
+    schema = F.schema_of_variant(v)
+    names = "|".join(DEVICE_BODY_FIELDS)
+    wrong = schema.rlike(rf"^OBJECT<(.*, )?({names}): (?!STRING|VOID)")
+    return F.coalesce(schema.startswith("OBJECT<") & ~wrong, F.lit(False))
 
 
 def teacher_body_valid(v) -> Column:
