@@ -145,10 +145,13 @@ def derived_table_hook(log_path: str, out_path: str,
         rows = eventlog.read_event_log(spark, log_path).filter(F.col("date").isin(dates))
         result = build(rows).persist()
         try:
-            # one explicit partition per date, so a date whose result became empty is cleared too
-            for d in dates:
-                part = result.filter(F.col("date") == F.lit(d)).drop("date")
-                part.write.mode("overwrite").parquet(eventlog.child(out_path, f"date={d.isoformat()}"))
+            present = set(eventlog.touched_dates(result))
+            if present:
+                eventlog.overwrite_dates(result, out_path)
+            # a touched date whose result became empty is cleared with an empty partition of its own
+            for d in sorted(set(dates) - present):
+                (result.filter(F.lit(False)).drop("date").write.mode("overwrite")
+                 .parquet(eventlog.child(out_path, f"date={d.isoformat()}")))
         finally:
             result.unpersist()
 
