@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for queries whose result plain SQL can state.
+"""Expected-result SQL (DuckDB dialect) for queries whose result plain SQL can state.
 
 Each statement reads the tables as views named after them and returns the
 same columns as the job of the same name; tests compare the two.

@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL, run by DuckDB over the same Parquet tables."""
+"""Jobs against their expected-result SQL, run by DuckDB over the same Parquet tables."""
 
 import math
 import os
