@@ -7,12 +7,15 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rollcall.llm import language
 from rollcall.llm.decontamination import contamination
+from rollcall.llm.fingerprints import edited_fingerprints
+from rollcall.llm.html_text import extract_text
 from rollcall.llm.line_dedup import without_repeated_lines
 from rollcall.llm.near_duplicates import near_duplicates
 from rollcall.llm.packing import pack_documents
 from rollcall.llm.token_counts import count_tokens
-from rollcall.llm.toxicity import toxicity
+from rollcall.llm.toxicity import held_out, toxicity
 from rollcall.sources.tables import table_path
 
 
@@ -25,6 +28,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of each document, an edited copy and how like they are."""
+    return edited_fingerprints(read(spark, root, "documents"))
+
+
 def line_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Lines dropped from each document and the digest of what stays."""
     kept = without_repeated_lines(read(spark, root, "documents").select("doc_id", "text"))
@@ -41,6 +49,17 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(read(spark, root, "documents"))
 
 
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, learned from the four fifths that are not held out."""
+    docs, out = read(spark, root, "documents"), held_out(5, 0)
+    return language.identify(docs, language.fit(docs, ~out)).select("doc_id", out.alias("held_out"), "lang_pred", "score")
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_text(read(spark, root, "pages"))
+
+
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """How likely each document is toxic."""
     return toxicity(read(spark, root, "documents"), read(spark, root, "labels"))
