@@ -14,6 +14,7 @@ from rollcall.llm.html_text import extract_text
 from rollcall.llm.line_dedup import without_repeated_lines
 from rollcall.llm.near_duplicates import near_duplicates
 from rollcall.llm.packing import pack_documents
+from rollcall.llm.repeated_passages import without_repeated_passages
 from rollcall.llm.token_counts import count_tokens
 from rollcall.llm.toxicity import held_out, toxicity
 from rollcall.sources.tables import table_path
@@ -49,6 +50,12 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicates(read(spark, root, "documents"))
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of each document that occur elsewhere too, and the digest of the others."""
+    kept = without_repeated_passages(read(spark, root, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of each document, learned from the four fifths that are not held out."""
     docs, out = read(spark, root, "documents"), held_out(5, 0)
