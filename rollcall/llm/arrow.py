@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from rollcall.sources.tables import new_run_dir
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Stands for a null document id: after every real one.
 LAST_ID = (1 << 63) - 1
 
@@ -49,10 +49,17 @@ def texts(batch: pa.RecordBatch, column: str) -> list[str]:
     return [x or "" for x in batch.column(column).to_pylist()]
 
 
-def map_texts(df: DataFrame, fn: Callable[[pa.RecordBatch], dict | pa.RecordBatch | None], schema: str,
+def each(column: pa.Array) -> Iterator[str]:
+    """The column's texts one after the other, null as the empty string, without holding all at once."""
+    for start in range(0, len(column), 100):
+        for value in column.slice(start, 100).to_pylist():
+            yield value or ""
+
+
+def map_texts(df: DataFrame, fn: Callable[[pa.RecordBatch], dict | None], schema: str | StructType,
               column: str = "text") -> DataFrame:
     """Apply ``fn`` to slices of ``df``; it returns the columns of ``schema`` by name, or None for no rows."""
-    names = to_arrow_schema(StructType.fromDDL(schema))
+    names = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches, column):

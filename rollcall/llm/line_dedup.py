@@ -19,8 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from rollcall.llm.arrow import doc_key, map_texts, staged
+from rollcall.llm.arrow import doc_key, map_texts, staged, texts
 from rollcall.llm.cuckoo import SLOTS, CuckooFilter
 from rollcall.llm.hashing import Spans, mixed, utf8, words
 
@@ -168,25 +169,21 @@ def without_repeated_lines(docs: DataFrame, index: LineIndex | None = None) -> D
     null id counts as the last document; rows with one id are one document.
     """
     index = index or LineIndex.empty(docs.sparkSession).insert(docs)
-    found = docs.withColumns({"_doc": doc_key(), "_hash": F.xxhash64("text")}).join(
+    names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    found = docs.select(*names, doc_key().alias("_doc"), F.xxhash64("text").alias("_hash")).join(
         index.surplus().select(F.col("doc").alias("_doc"), F.col("text_hash").alias("_hash"), "places"),
-        ["_doc", "_hash"], "left")
+        ["_doc", "_hash"], "left").select(*names, "places")
 
-    @F.arrow_udf("struct<text:string,n_lines:long,n_dropped:long>")
-    def kept(text: pa.Array, places: pa.Array) -> pa.Array:
+    def kept(batch: pa.RecordBatch) -> dict:
         out, lines, dropped = [], [], []
-        for t, gone in zip(text.to_pylist(), places.to_pylist()):
-            t = t or ""
-            lines.append(t.count("\n") + 1)
-            dropped.append(len(gone or ()))
-            if gone:
-                gone = set(gone)
-                t = "\n".join([x for i, x in enumerate(t.split("\n")) if i not in gone])
-            out.append(t)
-        return pa.StructArray.from_arrays([pa.array(out, pa.string()), pa.array(lines, pa.int64()),
-                                           pa.array(dropped, pa.int64())], ["text", "n_lines", "n_dropped"])
-
-    names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    found = found.withColumn("_kept", kept("text", "places"))
-    return found.select(*[F.col("_kept.text").alias("text") if c == "text" else F.col(c) for c in names],
-                        "_kept.n_lines", "_kept.n_dropped")
+        for text, places in zip(texts(batch, "text"), batch.column("places").to_pylist()):
+            lines.append(text.count("\n") + 1)
+            dropped.append(len(places or ()))
+            if places:
+                gone = set(places)
+                text = "\n".join([x for i, x in enumerate(text.split("\n")) if i not in gone])
+            out.append(text)
+        return {n: batch.column(n) for n in names} | {"text": out, "n_lines": lines, "n_dropped": dropped}
+
+    return map_texts(found, kept, StructType([*docs.select(*names).schema, StructField("n_lines", LongType()),
+                                              StructField("n_dropped", LongType())]))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.arrow import map_texts, texts
+from rollcall.llm.arrow import each, map_texts, texts
 
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -157,7 +157,7 @@ def toxicity_score(model: Model, text: str = "text") -> Column:
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
-        x = np.array([features(value or "", model) for value in column.to_pylist()]).reshape(-1, 3) @ weights
+        x = np.array([features(value, model) for value in each(column)]).reshape(-1, 3) @ weights
         return pa.array(1 / (1 + np.exp(-np.clip(x, -30, 30))))
 
     return score(text)
