@@ -45,27 +45,23 @@ def number_field_ok(v, name: str) -> Column:
 
 def text_field(v, name: str) -> Column:
     """The field's text; an absent or null field reads as the empty string."""
-    return F.coalesce(F.variant_get(v, f"$.{name}", "string"), F.lit(""))
+    return F.coalesce(F.try_variant_get(v, f"$.{name}", "string"), F.lit(""))
 
 
 def number_field(v, name: str) -> Column:
-    """The field as a double; an absent or null field reads as 0.0."""
-    return F.coalesce(F.variant_get(v, f"$.{name}", "double"), F.lit(0.0))
+    """The field as a double; an absent or null field, or one that is no number, reads as 0.0."""
+    return F.coalesce(F.try_variant_get(v, f"$.{name}", "double"), F.lit(0.0))
 
 
 DEVICE_BODY_FIELDS = ["method", "event_type", "credential_value", "image_base64", "client_timestamp"]
 
 
 def device_body_valid(v) -> Column:
-    """A JSON object whose known top-level fields are all text (or null).
-
-    One ``schema_of_variant`` call per row gives every field's type; a known
-    field typed other than STRING or VOID makes the body invalid.
-    """
-    schema = F.schema_of_variant(v)
-    names = "|".join(DEVICE_BODY_FIELDS)
-    wrong = schema.rlike(rf"^OBJECT<(.*, )?({names}): (?!STRING|VOID)")
-    return F.coalesce(schema.startswith("OBJECT<") & ~wrong, F.lit(False))
+    """A JSON object whose known top-level fields are all text (or null); nested objects have no say."""
+    ok = is_object(v)
+    for name in DEVICE_BODY_FIELDS:
+        ok = ok & text_field_ok(v, name)
+    return F.coalesce(ok, F.lit(False))
 
 
 def teacher_body_valid(v) -> Column:

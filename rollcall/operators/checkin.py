@@ -249,7 +249,7 @@ def teacher_checkin(requests: DataFrame, schools: DataFrame, networks: DataFrame
                  bodies.text_field(F.col("_v"), "event_type").alias("event_type"),
                  bodies.number_field(F.col("_v"), "latitude").alias("latitude"),
                  bodies.number_field(F.col("_v"), "longitude").alias("longitude"),
-                 F.variant_get(F.col("_v"), "$.accuracy_meters", "double").alias("accuracy_meters"),
+                 F.try_variant_get(F.col("_v"), "$.accuracy_meters", "double").alias("accuracy_meters"),
                  bodies.text_field(F.col("_v"), "client_timestamp").alias("client_timestamp"))
          .dropDuplicates(["request_id"])
          .withColumn("recorded_at", wall_clock("received_at"))

@@ -63,14 +63,14 @@ def face_template_enroll(embeddings: DataFrame, credentials: DataFrame, key: str
     ``embeddings`` has credential_id, embedding (array<float>), model_version,
     quality_score and created_at. The embedding is stored as
     ``aes_encrypt(to_json(embedding), key)`` (AES-GCM); the template id is a
-    hash of credential and model version, so re-enrolling replaces a
-    template instead of adding one.
+    hash of credential, model version and embedding: a credential may hold
+    several faces, and enrolling the same one again replaces its template.
     """
     faces = (credentials.filter(F.col("is_active") & (F.col("method") == "face"))
              .select(F.col("id").alias("credential_id")))
     e = embeddings.join(faces, "credential_id", "left_semi")
     return e.select(
-        sha256_hex(F.concat_ws("|", "credential_id", "model_version")).substr(1, 32).alias("id"),
+        sha256_hex(F.concat_ws("|", "credential_id", "model_version", F.to_json("embedding"))).substr(1, 32).alias("id"),
         "credential_id",
         F.aes_encrypt(F.to_json("embedding"), F.lit(key), F.lit("GCM")).alias("embedding_encrypted"),
         "model_version", F.col("quality_score").cast("decimal(5,2)").alias("quality_score"), "created_at")

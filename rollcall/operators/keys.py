@@ -48,7 +48,7 @@ def presence_ticket_redeem(presentations: DataFrame, tickets: DataFrame, verifie
     j = presentations.join(t, ["verifier_id", "nonce"], "left")
     known = F.col("ticket_id").isNotNull() & (F.col("_vs") == F.col("school_id"))
     inside = known & (F.col("recorded_at") >= F.col("issued_at")) & (F.col("recorded_at") <= F.col("expires_at"))
-    w = Window.partitionBy("ticket_id").orderBy("recorded_at", "request_id").rowsBetween(
+    w = Window.partitionBy("ticket_id", F.when(F.col("ticket_id").isNull(), F.col("request_id"))).orderBy("recorded_at", "request_id").rowsBetween(
         Window.unboundedPreceding, 0)
     j = j.withColumn("_use", F.when(inside, F.count(F.when(inside, 1)).over(w)))
     verdict = (F.when(~F.coalesce(known, F.lit(False)), F.lit("unknown"))

@@ -16,6 +16,8 @@ from rollcall.sources.schemas import DAILY_COLUMNS, PERIOD_COLUMNS
 
 DAILY_KEY = ["school_id", "person_id", "person_type", "date"]
 PERIOD_KEY = ["school_id", "schedule_id", "person_id", "person_type", "date"]
+#: The order in which a lesson row's key makes up its source id.
+PERIOD_SOURCE = [*DAILY_KEY, "schedule_id"]
 PRESENT = ["Hadir", "Terlambat"]
 EXCUSED = ["Sakit", "Izin"]
 

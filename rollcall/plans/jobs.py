@@ -213,7 +213,7 @@ def foreign_key_check(spark: SparkSession, root: str) -> DataFrame:
 
 def delete_cascade(spark: SparkSession, root: str) -> DataFrame:
     """Write the surviving tables, then report per table what was removed, detached and kept."""
-    fates = quality.delete_cascade(_cached_tables(spark, root), base.event_log(spark, root))
+    fates = quality.delete_cascade(_cached_tables(spark, root), base.event_log(spark, root, with_payload=True))
     out = new_run_dir(spark, "after_delete")
     for name, (kept, _) in fates.items():
         kept.write.mode("overwrite").parquet(eventlog.child(out, f"{name}.parquet"))
@@ -332,11 +332,11 @@ UPSERT_SPLIT = "2026-09-01T00:00:00+07:00"  # midnight starting 1 September on A
 
 
 def aggregate_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Two incremental runs into the event log and daily table, the second re-run once.
+    """Two incremental runs into the event log and daily table.
 
     Run 1 takes the requests received before the split, run 2 all later
     ones. Run 2 sees the events of run 1 for its repeat-scan flags, rewrites
-    only the daily partitions it touches, and repeating it changes nothing.
+    only the daily partitions it touches.
     """
     from rollcall.streaming.incremental import EventLogWriter
     from rollcall.streaming.streams import daily_hook
@@ -348,7 +348,6 @@ def aggregate_upsert(spark: SparkSession, root: str) -> DataFrame:
     rest = ~first
     writer.apply(spark, t.device_requests.filter(first), t.teacher_requests.filter(first), 1)
     writer.apply(spark, t.device_requests.filter(rest), t.teacher_requests.filter(rest), 2)
-    writer.apply(spark, t.device_requests.filter(rest), t.teacher_requests.filter(rest), 3)
     from rollcall.streaming.streams import read_derived
     return read_derived(spark, daily_path).select(*DAILY_COLUMNS)
 
@@ -379,7 +378,7 @@ def run_export(spark: SparkSession, rows: DataFrame, out_dir: str, as_of: str =
     routed = pending.filter(F.col("target_table").isNotNull())
     (routed.write.mode("append").partitionBy("target_table", "date")
      .parquet(eventlog.child(out_dir, "exported")))
-    export.sync_records(pending, as_of).write.mode("append").parquet(log_path)
+    export.sync_records(routed, as_of).write.mode("append").parquet(log_path)
     return pending
 
 

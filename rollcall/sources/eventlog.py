@@ -31,6 +31,11 @@ def read_event_log(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EVENT_LOG).parquet(path)
 
 
+def by_date(df: DataFrame, col: str = "date") -> DataFrame:
+    """Rows of one date together, while adaptive execution splits large dates among several tasks."""
+    return df.hint("rebalance", col)
+
+
 def append_events(spark: SparkSession, events: DataFrame, path: str) -> int:
     """Append events whose id is not yet stored; returns the number of dates touched.
 
@@ -44,20 +49,20 @@ def append_events(spark: SparkSession, events: DataFrame, path: str) -> int:
     if table_exists(spark, path):
         stored = read_event_log(spark, path).filter(F.col("date").isin(dates)).select("id", "date")
         events = events.join(stored, ["id", "date"], "left_anti")
-    (events.repartition("date").sortWithinPartitions("school_id", "recorded_at")
+    (by_date(events).sortWithinPartitions("date", "school_id", "recorded_at")
      .write.mode("append").partitionBy("date").parquet(path))
     return len(dates)
 
 
 def overwrite_dates(df: DataFrame, path: str, partition_col: str = "date") -> None:
     """Replace exactly the date partitions present in ``df`` and leave the others."""
-    (df.repartition(partition_col).write.mode("overwrite")
+    (by_date(df, partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(path))
 
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "date") -> None:
-    df.repartition(partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    by_date(df, partition_col).write.mode("overwrite").partitionBy(partition_col).parquet(path)
 
 
 def staged(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:

@@ -20,6 +20,7 @@ batch after a failure leaves the same tables.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,7 +57,7 @@ class EventLogWriter:
               teacher_requests: DataFrame | None, batch_id: int = 0) -> list:
         t = Tables(spark, self.dims_root)
         exists = eventlog.table_exists(spark, self.log_path)
-        parts, changed, held = [], None, []
+        parts, changed, held, seen = [], None, [], set()
         if device_requests is not None:
             pre = checkin.device_prechecks(device_requests, t.devices, t.credentials)
             cand = pre.filter(F.col("status").isNull()).persist()
@@ -71,6 +72,9 @@ class EventLogWriter:
                                         "person_type", "method", "flagged_reason",
                                         F.col("date").alias("_stored_date")).persist()
                 held.append(history)
+                # the day after may hold scans whose flags depend on this batch
+                judged = sorted({d + dt.timedelta(days=n) for d in dates for n in (0, 1)})
+                seen = set(dates) | (set(judged) & set(eventlog.touched_dates(history, "_stored_date")))
                 cand = cand.join(history.select("request_id"), "request_id", "left_anti")
             flagged = checkin.flag_repeat_scans(cand, history, keep_history=True).persist()
             held.append(flagged)
@@ -78,7 +82,8 @@ class EventLogWriter:
             verdicts = checkin.finish_scans(new_scans, t.people_ref, t.schedules_ref)
             parts.append(checkin.device_events(verdicts))
             if history is not None:
-                old = flagged.filter(~F.col("_new"))
+                # the day before is context only: its own predecessors aren't at hand
+                old = flagged.filter(~F.col("_new") & F.col("_stored_date").isin(judged))
                 changed = old.filter(F.col("is_repeat") != F.col("flagged_reason").isNotNull()).select(
                     F.col("request_id").alias("id"), "is_repeat", F.col("_stored_date").alias("date"))
         if teacher_requests is not None:
@@ -87,12 +92,13 @@ class EventLogWriter:
         if not parts:
             return []
         try:
-            return self._write(spark, parts, changed, batch_id)
+            return self._write(spark, parts, changed, seen, batch_id)
         finally:
             for df in held:
                 df.unpersist()
 
-    def _write(self, spark: SparkSession, parts: list, changed: DataFrame | None, batch_id: int) -> list:
+    def _write(self, spark: SparkSession, parts: list, changed: DataFrame | None, seen: set,
+               batch_id: int) -> list:
         new = parts[0]
         for p in parts[1:]:
             new = new.unionByName(p)
@@ -105,7 +111,8 @@ class EventLogWriter:
             changed = eventlog.staged(spark, changed.drop("date"), eventlog.child(stage, "changed"))
             self._rewrite(spark, new, changed, rewrite, stage)
             new = new.filter(~F.col("date").isin(rewrite))
-        touched = sorted(set(eventlog.touched_dates(new)) | set(rewrite))
+        # with the dates of rows stored before, so a batch that died before its hooks is made good by a replay
+        touched = sorted(set(eventlog.touched_dates(new)) | set(rewrite) | seen)
         eventlog.append_events(spark, new, self.log_path)
         for hook in self.hooks:
             hook(spark, touched)
@@ -122,13 +129,12 @@ class EventLogWriter:
         fresh = new.filter(F.col("date").isin(dates)).join(stored.select("id"), "id", "left_anti")
         rows = fixed.select(*EVENT_LOG.fieldNames()).unionByName(fresh.dropDuplicates(["id"]))
         staged = eventlog.staged(spark, rows, eventlog.child(stage, "partitions"))
-        (staged.repartition("date").sortWithinPartitions("school_id", "recorded_at")
+        (eventlog.by_date(staged).sortWithinPartitions("date", "school_id", "recorded_at")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(self.log_path))
 
 
 def _around(dates: list) -> list:
-    import datetime as dt
     out = set()
     for d in dates:
         out.update({d - dt.timedelta(days=1), d, d + dt.timedelta(days=1)})

@@ -126,12 +126,12 @@ FLAG_STATE = T.StructType([
     T.StructField("flags", T.ArrayType(T.BooleanType()))])
 
 
-def _repeat_flag_state(horizon_s: int, window_s: int):
-    """The per-key state function: re-flag the recent history merged with the new scans.
+def _repeat_flag_state(window_s: int):
+    """The per-key state function: re-flag the history merged with the new scans.
 
-    State holds the key's scans of the last ``horizon_s`` seconds (and always
-    the latest one). A late scan inside that horizon re-decides its
-    successor, which is emitted again with its new flag.
+    State holds the times of all scans of one person and method, so a scan may
+    come however late: it re-decides its successor, which is emitted again with
+    its new flag, and redelivered scans are known.
     """
 
     def update(key, pdfs, state):
@@ -150,13 +150,10 @@ def _repeat_flag_state(horizon_s: int, window_s: int):
         allr = allr.sort_values(["t", "request_id"], kind="mergesort").reset_index(drop=True)
         gap = allr["t"].diff()
         fresh = (gap < window_s).fillna(False)
-        # the oldest kept scan may have lost its predecessor to eviction: keep its stored flag
-        fresh.iloc[0] = bool(allr["flag"].iloc[0]) if allr["old"].iloc[0] else False
         emit = (~allr["old"]) | (fresh != allr["flag"])
         allr["flag"] = fresh.astype(bool)
         out = allr[emit]
-        keep = allr[allr["t"] >= allr["t"].max() - horizon_s]
-        state.update((keep["t"].tolist(), keep["request_id"].tolist(), keep["flag"].tolist()))
+        state.update((allr["t"].tolist(), allr["request_id"].tolist(), allr["flag"].tolist()))
         yield pd.DataFrame({"request_id": out["request_id"], "person_id": key[0], "person_type": key[1],
                             "method": key[2], "t": out["t"], "flagged": out["flag"]})
 
@@ -164,7 +161,7 @@ def _repeat_flag_state(horizon_s: int, window_s: int):
 
 
 def stream_duplicate_flag(spark: SparkSession, device_dir: str, dims_root: str, out_path: str,
-                          checkpoint: str, horizon_s: int = 86400, files_per_batch: int = 1) -> None:
+                          checkpoint: str, files_per_batch: int = 1) -> None:
     """Flag repeat scans continuously; each emitted row supersedes earlier ones of its request."""
     t = Tables(spark, dims_root)
     stream = log_stream(spark, device_dir, "device_requests", files_per_batch)
@@ -172,7 +169,7 @@ def stream_duplicate_flag(spark: SparkSession, device_dir: str, dims_root: str,
     scans = pre.filter(F.col("status").isNull()).select(
         "request_id", "person_id", "person_type", "method", epoch_seconds_of_wall_clock("recorded_at").alias("t"))
     flags = scans.groupBy("person_id", "person_type", "method").applyInPandasWithState(
-        _repeat_flag_state(horizon_s, checkin.DUPLICATE_WINDOW_S), FLAG_OUT, FLAG_STATE, "append",
+        _repeat_flag_state(checkin.DUPLICATE_WINDOW_S), FLAG_OUT, FLAG_STATE, "append",
         GroupStateTimeout.NoTimeout)
 
     def sink(df: DataFrame, batch_id: int) -> None:
@@ -214,26 +211,32 @@ def stream_heartbeat(spark: SparkSession, heartbeat_dir: str, dims_root: str, ou
 OUTAGE_OUT = T.StructType([
     T.StructField("device_id", T.StringType()), T.StructField("gap_start", T.LongType()),
     T.StructField("gap_end", T.LongType()), T.StructField("active", T.BooleanType())])
-OUTAGE_STATE = T.StructType([T.StructField("times", T.ArrayType(T.LongType()))])
+OUTAGE_STATE = T.StructType([
+    T.StructField("starts", T.ArrayType(T.LongType())), T.StructField("ends", T.ArrayType(T.LongType()))])
 
 
-def _outage_state(gap_s: int, horizon_s: int):
-    """Per-device state function: beat times of the recent past; emits outages opened or closed."""
+def _outage_state(gap_s: int):
+    """Per-device state function that emits outages opened or closed.
 
-    def gaps(times):
-        return {a: b for a, b in zip(times[:-1], times[1:]) if b - a > gap_s}
+    State holds the stretches in which beats followed each other within
+    ``gap_s``. That is exact for beats of any lateness, and there are only as
+    many stretches as outages.
+    """
 
     def update(key, pdfs, state):
-        old_times = sorted(state.get[0]) if state.exists else []
-        new = pd.concat(list(pdfs), ignore_index=True)["t"].astype("int64").tolist()
-        times = sorted(set(old_times) | set(new))
-        before, after = gaps(old_times), gaps(times)
+        runs = list(zip(*state.get)) if state.exists else []
+        beats = pd.concat(list(pdfs), ignore_index=True)["t"].astype("int64").tolist()
+        merged = []
+        for start, end in sorted([*runs, *((t, t) for t in beats)]):
+            if merged and start - merged[-1][1] <= gap_s:
+                merged[-1][1] = max(merged[-1][1], end)
+            else:
+                merged.append([start, end])
+        before = {a[1]: b[0] for a, b in zip(runs, runs[1:])}
+        after = {a[1]: b[0] for a, b in zip(merged, merged[1:])}
         rows = [(key[0], a, b, True) for a, b in after.items() if before.get(a) != b]
         rows += [(key[0], a, before[a], False) for a in before if a not in after]
-        cut = times[-1] - horizon_s
-        keep = [x for x in times if x >= cut]
-        older = [x for x in times if x < cut]
-        state.update(((older[-1:] + keep),))
+        state.update(([a for a, _ in merged], [b for _, b in merged]))
         if rows:
             yield pd.DataFrame(rows, columns=["device_id", "gap_start", "gap_end", "active"])
 
@@ -241,15 +244,14 @@ def _outage_state(gap_s: int, horizon_s: int):
 
 
 def stream_device_outage(spark: SparkSession, heartbeat_dir: str, dims_root: str, out_path: str,
-                         checkpoint: str, gap_s: int = 86400, horizon_s: int = 7 * 86400,
-                         files_per_batch: int = 1) -> None:
+                         checkpoint: str, gap_s: int = 86400, files_per_batch: int = 1) -> None:
     """Outages (more than ``gap_s`` between consecutive credited beats), updated as beats stream in."""
     t = Tables(spark, dims_root)
     beats = credited_heartbeats(log_stream(spark, heartbeat_dir, "device_heartbeats", files_per_batch),
                                 t.devices, dedupe=False)
     beats = beats.select("device_id", epoch_seconds_of_wall_clock("beat_at").alias("t"))
     out = beats.groupBy("device_id").applyInPandasWithState(
-        _outage_state(gap_s, horizon_s), OUTAGE_OUT, OUTAGE_STATE, "append", GroupStateTimeout.NoTimeout)
+        _outage_state(gap_s), OUTAGE_OUT, OUTAGE_STATE, "append", GroupStateTimeout.NoTimeout)
 
     def sink(df: DataFrame, batch_id: int) -> None:
         (df.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")

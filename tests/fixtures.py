@@ -9,14 +9,14 @@ from decimal import Decimal
 
 from rollcall.sources.schemas import SCHEMAS
 
-SCHOOL = "11111111-1111-1111-1111-111111111111"
-STUDENT = "22222222-2222-2222-2222-222222222222"
-TEACHER = "33333333-3333-3333-3333-333333333333"
-LESSON = "44444444-4444-4444-4444-444444444444"
-CLASS = "55555555-5555-5555-5555-555555555555"
-CARD = "CARD-ANDI-001"
-GATE_KEY, LAB_KEY = "DEVKEY-GERBANG-01", "DEVKEY-LAB-01"
-T0 = dt.datetime(2026, 1, 1)
+SCHOOL = "school-birch"
+STUDENT = "student-mira"
+TEACHER = "teacher-oskar"
+LESSON = "lesson-biology"
+CLASS = "class-7c"
+CARD = "tag 9F:27:B1"
+GATE_KEY, LAB_KEY = "north door secret", "room 12 secret"
+T0 = dt.datetime(2026, 3, 2)
 
 
 def sha(x: str) -> str:
@@ -30,15 +30,15 @@ def utc(local: str) -> dt.datetime:
 
 
 def dims(spark, lessons=None, credentials=None):
-    schools = [(SCHOOL, "Sekolah Uji", Decimal("-7.2574720"), Decimal("112.7520900"), 150, True, T0)]
-    people = [(STUDENT, SCHOOL, "student", "Andi", None, None, True, T0),
-              (TEACHER, SCHOOL, "teacher", "Budi", None, None, True, T0)]
-    lessons = lessons or [(LESSON, SCHOOL, CLASS, "Informatika", TEACHER, 1, "07:00:00", "11:00:00", True, T0)]
-    networks = [("n1", SCHOOL, "Fiber", "103.10.10.10", False, False, True, T0, T0),
-                ("n2", SCHOOL, "Lab", "103.10.10.20", False, True, True, T0, T0)]
-    devices = [("d-gate", SCHOOL, "GATE-01", "Gerbang", "rfid_reader", None, None, None, sha(GATE_KEY), None,
+    schools = [(SCHOOL, "Birch School", Decimal("-6.9000000"), Decimal("107.6000000"), 150, True, T0)]
+    people = [(STUDENT, SCHOOL, "student", "Mira", None, None, True, T0),
+              (TEACHER, SCHOOL, "teacher", "Oskar", None, None, True, T0)]
+    lessons = lessons or [(LESSON, SCHOOL, CLASS, "Biology", TEACHER, 1, "07:00:00", "11:00:00", True, T0)]
+    networks = [("n1", SCHOOL, "Office", "198.51.100.7", False, False, True, T0, T0),
+                ("n2", SCHOOL, "Room 12", "198.51.100.8", False, True, True, T0, T0)]
+    devices = [("d-gate", SCHOOL, "ND", "North door", "rfid_reader", None, None, None, sha(GATE_KEY), None,
                 True, T0, T0),
-               ("d-lab", SCHOOL, "LAB-01", "Lab", "rfid_reader", None, CLASS, None, sha(LAB_KEY), None, True,
+               ("d-lab", SCHOOL, "R12", "Room 12", "rfid_reader", None, CLASS, None, sha(LAB_KEY), None, True,
                 T0, T0)]
     credentials = credentials or [("c1", SCHOOL, STUDENT, "student", "rfid", sha(CARD), True, T0, None)]
     make = lambda name, rows: spark.createDataFrame(rows, SCHEMAS[name])

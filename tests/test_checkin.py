@@ -3,7 +3,7 @@ import json
 from pyspark.sql import functions as F
 
 from rollcall.operators import checkin, rollup
-from tests.fixtures import (CARD, LAB_KEY, LESSON, SCHOOL, TEACHER, device_requests, dims, scan, sha, utc)
+from tests.fixtures import (CARD, CLASS, LAB_KEY, LESSON, SCHOOL, TEACHER, device_requests, dims, scan, sha, utc)
 from rollcall.sources.schemas import SCHEMAS
 
 
@@ -30,8 +30,8 @@ def test_lesson_bounds_are_inclusive(spark):
 
 
 def test_touching_lessons_take_the_smallest_id(spark):
-    lessons = [(LESSON, SCHOOL, "55555555-5555-5555-5555-555555555555", "A", TEACHER, 1, "07:00:00", "11:00:00",
-                True, None), ("66666666", SCHOOL, "55555555-5555-5555-5555-555555555555", "B", TEACHER, 1,
+    lessons = [(LESSON, SCHOOL, CLASS, "A", TEACHER, 1, "07:00:00", "11:00:00",
+                True, None), ("lesson-zoology", SCHOOL, CLASS, "B", TEACHER, 1,
                               "11:00:00", "12:00:00", True, None)]
     lessons = [tuple(list(x[:9]) + [__import__("datetime").datetime(2026, 1, 1)]) for x in lessons]
     v = verdicts(spark, [scan(1, "2026-07-20 11:00:00", key=LAB_KEY)], lessons=lessons)
@@ -111,13 +111,13 @@ def teacher(spark, rows):
 
 def test_geofence_and_networks(spark):
     v = teacher(spark, [
-        teacher_row(1, "2026-07-20 06:30:00", -7.256172, 112.752090, xff=" 103.10.10.10 , 10.0.0.1"),
-        teacher_row(2, "2026-07-20 06:30:00", -7.256072, 112.752090),
-        teacher_row(3, "2026-07-20 06:30:00", -7.256172, 112.752090, xff="103.10.10.20"),
-        teacher_row(4, "2026-07-20 06:30:00", -7.25, 112.75, exp_offset=-10),
+        teacher_row(1, "2026-07-20 06:30:00", -6.8987, 107.6, xff=" 198.51.100.7 , 10.0.0.1"),
+        teacher_row(2, "2026-07-20 06:30:00", -6.8986, 107.6),
+        teacher_row(3, "2026-07-20 06:30:00", -6.8987, 107.6, xff="198.51.100.8"),
+        teacher_row(4, "2026-07-20 06:30:00", -6.9, 107.6, exp_offset=-10),
     ])
     assert round(v[1].distance_m, 2) == 144.55 and v[1].gps_in_radius and v[1].status == "accepted"
-    assert v[1].client_ip == "103.10.10.10" and v[1].network_recognized
+    assert v[1].client_ip == "198.51.100.7" and v[1].network_recognized
     assert round(v[2].distance_m, 2) == 155.67
     assert v[2].reason == "gps_out_of_radius,ip_not_whitelisted" and v[2].status == "accepted_with_flag"
     assert v[3].reason == "ip_not_whitelisted"
@@ -134,7 +134,7 @@ def test_client_address_forms(spark):
 def test_missing_coordinates_count_as_zero(spark):
     d = dims(spark)
     t = utc("2026-07-20 06:30:00")
-    row = (1, t, (TEACHER, SCHOOL, "admin", int(t.timestamp()) + 60), None, "103.10.10.10",
+    row = (1, t, (TEACHER, SCHOOL, "admin", int(t.timestamp()) + 60), None, "198.51.100.7",
            json.dumps({"event_type": "check_out"}))
     req = spark.createDataFrame([row], SCHEMAS["teacher_requests"])
     r = checkin.teacher_checkin(req, d["schools_ref"], d["school_networks"]).first()
@@ -151,3 +151,22 @@ def test_daily_row(spark):
     late = rollup.late_status(rollup.attendance_daily(checkin.device_events(v)),
                               rollup.attendance_period(checkin.device_events(v)), d["schedules_ref"]).first()
     assert late.status == "Terlambat"
+
+
+def test_wrong_field_types_reject_only_their_row(spark):
+    good = {"event_type": "check_in", "latitude": -6.9, "longitude": 107.6}
+    d = dims(spark)
+    t = utc("2026-07-20 06:30:00")
+    claims = (TEACHER, SCHOOL, "teacher", int(t.timestamp()) + 60)
+    bodies = [{**good, "latitude": "north"}, {**good, "accuracy_meters": "n/a"}, good]
+    rows = [(i, t, claims, None, "198.51.100.7", json.dumps(b)) for i, b in enumerate(bodies)]
+    req = spark.createDataFrame(rows, SCHEMAS["teacher_requests"])
+    got = {r.request_id: r for r in checkin.teacher_checkin(req, d["schools_ref"], d["school_networks"]).collect()}
+    assert got[0].reason == "invalid_body" and got[1].status == got[2].status == "accepted"
+
+
+def test_nested_objects_dont_spoil_a_scan(spark):
+    body = {"method": "rfid", "event_type": "check_in", "credential_value": CARD, "meta": {"a": "x", "method": 1}}
+    v = verdicts(spark, [scan(1, "2026-07-20 09:00:00", body=json.dumps(body)),
+                         scan(2, "2026-07-20 10:00:00", body=json.dumps({**body, "method": 1}))])
+    assert v[1].status == "accepted" and v[2].reason == "invalid_body"

@@ -9,7 +9,7 @@ from rollcall.operators import checkin
 from rollcall.sources import eventlog
 from rollcall.sources.schemas import EVENT_LOG_COLUMNS, SCHEMAS
 from rollcall.streaming.incremental import EventLogWriter
-from tests.fixtures import dims, scan
+from tests.fixtures import CARD, dims, scan
 
 
 def write_dims(spark, root):
@@ -54,4 +54,28 @@ def test_append_events_is_idempotent(spark):
     eventlog.append_events(spark, ev, path)
     assert eventlog.read_event_log(spark, path).count() == 1
     payload = eventlog.read_event_log(spark, path).first().raw_payload
-    assert "CARD" not in payload and "credential_value" not in payload
+    assert CARD not in payload and "credential_value" not in payload
+
+
+def test_flags_after_midnight_and_a_batch_that_dies_before_its_hook(spark):
+    root = tempfile.mkdtemp(prefix="rollcall-test-dims-")
+    write_dims(spark, root)
+    log = os.path.join(tempfile.mkdtemp(prefix="rollcall-test-log-"), "events")
+    rows = [scan(1, "2026-07-20 23:59:59"), scan(2, "2026-07-21 00:00:01"), scan(3, "2026-07-22 09:00:00")]
+    seen = []
+
+    def hook(spark, dates):
+        seen.append([str(d) for d in dates])
+        if len(seen) == 2:
+            raise RuntimeError("lost")
+
+    w = EventLogWriter(root, log, [hook])
+    req = lambda part: spark.createDataFrame(part, SCHEMAS["device_requests"])
+    w.apply(spark, req(rows[:2]), None, 0)
+    try:
+        w.apply(spark, req(rows[2:]), None, 1)
+    except RuntimeError:
+        w.apply(spark, req(rows[2:]), None, 1)
+    got = sorted(tuple(r) for r in eventlog.read_event_log(spark, log).select(*EVENT_LOG_COLUMNS).collect())
+    assert got == full(spark, root, rows) and {r[0]: r[9] for r in got}[2] == "duplicate_scan_within_5s"
+    assert len(seen) == 3 and "2026-07-22" in seen[2]
