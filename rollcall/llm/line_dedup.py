@@ -171,12 +171,13 @@ def without_repeated_lines(docs: DataFrame, index: LineIndex | None = None) -> D
     index = index or LineIndex.empty(docs.sparkSession).insert(docs)
     names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     found = docs.select(*names, doc_key().alias("_doc"), F.xxhash64("text").alias("_hash")).join(
-        index.surplus().select(F.col("doc").alias("_doc"), F.col("text_hash").alias("_hash"), "places"),
-        ["_doc", "_hash"], "left").select(*names, "places")
+        index.surplus().select(F.col("doc").alias("_doc"), F.col("text_hash").alias("_hash"),
+                               F.col("places").alias("_places")),
+        ["_doc", "_hash"], "left").select(*names, "_places")
 
     def kept(batch: pa.RecordBatch) -> dict:
         out, lines, dropped = [], [], []
-        for text, places in zip(texts(batch, "text"), batch.column("places").to_pylist()):
+        for text, places in zip(texts(batch, "text"), batch.column("_places").to_pylist()):
             lines.append(text.count("\n") + 1)
             dropped.append(len(places or ()))
             if places:

@@ -108,7 +108,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     used = placed.groupBy("share").agg(F.first("_full").alias("_full")).agg(F.sum("_full")).first()[0] or 0
 
     def last_bins(frames):
-        rest = pd.concat(list(frames), ignore_index=True)
+        frames = list(frames)
+        if not frames:
+            return
+        rest = pd.concat(frames, ignore_index=True)
         rest = rest.sort_values(["length", "doc_id", "start", "ids_crc32"], ascending=[False, True, True, True])
         rest["sequence_id"] = used + best_fit(rest["length"].to_numpy(), capacity)
         rest["offset"] = rest.groupby("sequence_id")["length"].cumsum() - rest["length"]
