@@ -148,16 +148,23 @@ class LineIndex:
 
     def references(self) -> DataFrame:
         """Exact counts of the lines that several documents hold, and the first of these documents."""
-        return self._held().groupBy("key", "check").agg(
-            F.count(F.lit(1)).alias("lines"), F.min("doc").alias("first"), F.max("doc").alias("last")).filter(
-            F.col("first") != F.col("last"))
+        return self._counted(self._held())
 
     def _held(self) -> DataFrame:
-        return self.lines.join(self.shared, "key")
+        # each step is written before it is joined: joins can then split a line that very many documents hold
+        return staged(self.lines.join(staged(self.shared, "shared"), "key"), "held")
+
+    @staticmethod
+    def _counted(held: DataFrame) -> DataFrame:
+        return held.groupBy("key", "check").agg(
+            F.count(F.lit(1)).alias("lines"), F.min("doc").alias("first"), F.max("doc").alias("last")).filter(
+            F.col("first") != F.col("last"))
 
     def surplus(self) -> DataFrame:
         """For each document the places of the lines that an earlier document keeps."""
-        extra = self._held().join(self.references(), ["key", "check"]).filter(F.col("doc") != F.col("first"))
+        held = self._held()
+        extra = held.join(staged(self._counted(held), "references"), ["key", "check"]).filter(
+            F.col("doc") != F.col("first"))
         return extra.groupBy("doc", "text_hash").agg(F.collect_set("place").alias("places"))
 
 
