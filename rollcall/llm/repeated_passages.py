@@ -85,9 +85,12 @@ def repeated(docs: DataFrame) -> DataFrame:
     found = runs(docs)
     several = found.groupBy("least").agg(F.count(F.lit(1)).alias("n"), F.min("whole").alias("a"),
                                          F.max("whole").alias("b")).filter("n > 1")
-    found = staged(found.join(several.select("least", (F.col("a") != F.col("b")).alias("differ")), "least"), "runs")
+    # written before it is joined: the join can then split a string that very many documents hold
+    several = staged(several.select("least", (F.col("a") != F.col("b")).alias("differ")), "several")
+    found = staged(found.join(several, "least"), "runs")
     forms = found.groupBy("least", "whole", "differ").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("row", "start", "size")).alias("one"))
+    forms = staged(forms, "forms")
     copied = found.join(forms.filter("n > 1").select("least", "whole"), ["least", "whole"]).select(
         "row", "start", "size")
     asked = forms.filter("differ").select("one.*", (F.col("n") == 1).alias("alone"))
