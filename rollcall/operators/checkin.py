@@ -316,6 +316,26 @@ def teacher_events(verdicts: DataFrame) -> DataFrame:
         payload.alias("raw_payload"), "recorded_at", F.to_date("recorded_at").alias("date"))
 
 
+def unmatched_and_face_events(verdicts: DataFrame, matches: DataFrame, schedules: DataFrame) -> DataFrame:
+    """Event-log rows of judged face scans and of cards that nobody holds, with ``confidence_score``.
+
+    ``matches`` holds the face results by ``request_id``. Scans that match
+    nobody are kept as invalid, without a person.
+    """
+    faces = matches.select("request_id", "result", F.col("person_id").alias("_person"),
+                           F.col("person_type").alias("_type"), "confidence_score", "flagged_reason")
+    seen = verdicts.filter((F.col("status") == "processing") | (F.col("reason") == "credential_not_found")).join(
+        faces, "request_id", "left").withColumn("_why", F.coalesce("result", "reason")).filter(F.col("_why").isNotNull())
+    matched = F.col("_why") == "matched"
+    return resolve_lesson(seen, schedules, "default_class_id", "class_id", out="_lesson").select(
+        F.col("request_id").alias("id"), "school_id", "device_id", F.col("_lesson").alias("schedule_id"),
+        F.when(matched, F.col("_person")).alias("person_id"), F.when(matched, F.col("_type")).alias("person_type"),
+        "method", "event_type", matched.alias("is_valid"),
+        F.when(matched, F.col("flagged_reason")).otherwise(F.col("_why")).alias("flagged_reason"),
+        F.to_json(F.struct("method", "event_type", "client_timestamp")).alias("raw_payload"), "recorded_at",
+        F.to_date("recorded_at").alias("date"), F.when(matched, F.col("confidence_score")).alias("confidence_score"))
+
+
 def event_union(device_verdicts: DataFrame, teacher_verdicts: DataFrame) -> DataFrame:
     """Both channels as one event log (with ``raw_payload``)."""
     return device_events(device_verdicts).unionByName(teacher_events(teacher_verdicts))

@@ -1,87 +1,145 @@
-"""Face matching of precomputed probe embeddings against enrolled templates.
+"""Matching, comparing and erasing faces by their precomputed embeddings.
 
-Probes are matched within their school and model version only. Each block
-of probes meets the school's templates in one pandas task as a matrix
-product (numpy), and only the best template per probe leaves the task, so no
-probe-template pair is ever materialised as a row. Probes of a school are
-spread over ``probe_chunks`` blocks so a large school runs in parallel.
+Faces are compared within one school and model version only. Both sides are
+cut into blocks of about ``BLOCK`` vectors, and each pair of blocks is one
+matrix product in one task, so no task grows with the size of a school.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-BEST_SCHEMA = T.StructType([
-    T.StructField("request_id", T.LongType()), T.StructField("template_id", T.StringType()),
-    T.StructField("cosine", T.DoubleType())])
-
-
-def best_template_function():
-    """The per-block function: cosine of every probe with every template, best template per probe."""
-
-    def best(probes: pd.DataFrame, templates: pd.DataFrame) -> pd.DataFrame:
-        if probes.empty:
-            return pd.DataFrame({"request_id": pd.Series([], dtype="int64"),
-                                 "template_id": pd.Series([], dtype="object"),
-                                 "cosine": pd.Series([], dtype="float64")})
-        if templates.empty:
-            n = len(probes)
-            return pd.DataFrame({"request_id": probes["request_id"].to_numpy(dtype="int64"),
-                                 "template_id": pd.Series([None] * n, dtype="object"),
-                                 "cosine": np.full(n, np.nan)})
-        # ties go to the smallest template id: sort by id, argmax takes the first maximum
-        templates = templates.sort_values("id", kind="mergesort")
-        p = np.stack(probes["embedding"].to_numpy()).astype(np.float64)
-        t = np.stack(templates["embedding"].to_numpy()).astype(np.float64)
-        p /= np.maximum(np.linalg.norm(p, axis=1, keepdims=True), 1e-12)
-        t /= np.maximum(np.linalg.norm(t, axis=1, keepdims=True), 1e-12)
-        sims = p @ t.T
-        pick = sims.argmax(axis=1)
-        return pd.DataFrame({"request_id": probes["request_id"].to_numpy(dtype="int64"),
-                             "template_id": pd.Series(templates["id"].to_numpy()[pick], dtype="object"),
-                             "cosine": sims[np.arange(len(pick)), pick].astype("float64")})
-
-    return best
+
+BLOCK = 4096
+GROUP = ["school_id", "model_version", "_size"]
+
+
+def usable(vectors: DataFrame) -> DataFrame:
+    """Vectors that have a direction: not null, without null or NaN values, not all zero. Adds ``_size``."""
+    length = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
+    return vectors.filter((length > 0) & (length < float("inf"))).withColumn("_size", F.size("embedding"))
+
+
+def block_counts(vectors: DataFrame, name: str) -> DataFrame:
+    return vectors.groupBy(*GROUP).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias(name))
+
+
+def blocked(vectors: DataFrame, counts: DataFrame, row_id: str, name: str) -> DataFrame:
+    """``vectors`` with the block each row is in; ``counts`` has the number of blocks as ``name``."""
+    return vectors.join(counts, GROUP).withColumn(name, F.pmod(F.xxhash64(row_id), F.col(name)).cast("int"))
+
+
+def unit(vectors: pd.Series) -> np.ndarray:
+    stacked = np.stack(vectors.to_numpy()).astype(np.float64)
+    return stacked / np.linalg.norm(stacked, axis=1, keepdims=True)
+
+
+def confidence(cosine: str) -> Column:
+    return F.round(100 * F.greatest(F.col(cosine), F.lit(0.0)), 2)
+
+
+def active_faces(templates: DataFrame, credentials: DataFrame) -> DataFrame:
+    """Templates of active face credentials with their owner."""
+    owners = credentials.filter(F.col("is_active") & (F.col("method") == "face")).select(
+        F.col("id").alias("credential_id"), "school_id", "person_id", "person_type")
+    return templates.select("id", "credential_id", "model_version", "embedding").join(owners, "credential_id")
+
+
+def best_templates(probes: pd.DataFrame, templates: pd.DataFrame) -> pd.DataFrame:
+    """The most alike template of the block for each probe; the smallest id of equals."""
+    if probes.empty or templates.empty:
+        return pd.DataFrame({"request_id": pd.Series([], dtype="int64"), "template_id": [], "cosine": []})
+    templates = templates.sort_values("id")
+    alike = unit(probes["embedding"]) @ unit(templates["embedding"]).T
+    best = alike.argmax(axis=1)
+    return pd.DataFrame({"request_id": probes["request_id"], "template_id": templates["id"].to_numpy()[best],
+                         "cosine": alike[np.arange(len(best)), best]})
 
 
 def face_match(probes: DataFrame, templates: DataFrame, credentials: DataFrame,
-               match_threshold: float = 80.0, confident_threshold: float = 90.0,
-               probe_chunks: int = 4) -> DataFrame:
+               match_threshold: float = 80.0, confident_threshold: float = 90.0) -> DataFrame:
     """Result per probe: ``liveness_failed``, ``no_match`` or ``matched`` with a 0-100 confidence.
 
     ``probes``: request_id, school_id, model_version, embedding, is_live.
-    ``templates``: decrypted templates (id, credential_id, model_version,
-    embedding). Only templates of active face credentials of the probe's
-    school count. Confidence is ``round(100 * max(cosine, 0), 2)``; a match
-    below ``confident_threshold`` is flagged ``low_confidence``.
+    ``templates``: id, credential_id, model_version, embedding. Only active
+    face credentials of the probe's school count. A match below
+    ``confident_threshold`` is flagged ``low_confidence``. A probe without a
+    usable embedding matches nobody.
     """
-    faces = (credentials.filter(F.col("is_active") & (F.col("method") == "face"))
-             .select(F.col("id").alias("credential_id"), "school_id", "person_id", "person_type"))
-    tpl = templates.join(faces, "credential_id").select("id", "credential_id", "school_id", "model_version",
-                                                        "embedding", "person_id", "person_type")
-    live = probes.filter(F.col("is_live"))
-    chunk = F.pmod(F.xxhash64("request_id"), F.lit(probe_chunks))
-    p = live.select("request_id", "school_id", "model_version", "embedding", chunk.alias("_chunk"))
-    # every probe block of a school sees all of that school's templates
-    t = (tpl.select("id", "school_id", "model_version", "embedding")
-         .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.lit(probe_chunks - 1)))))
-    key = ["school_id", "model_version", "_chunk"]
-    best_of_block = best_template_function()
-    best = p.groupBy(*key).cogroup(t.groupBy(*key)).applyInPandas(best_of_block, BEST_SCHEMA)
-    who = tpl.select(F.col("id").alias("template_id"), "person_id", "person_type")
-    scored = probes.join(best, "request_id", "left").join(who, "template_id", "left")
-    conf = F.round(100 * F.greatest(F.col("cosine"), F.lit(0.0)), 2)
-    result = (F.when(~F.col("is_live"), F.lit("liveness_failed"))
-              .when(F.col("template_id").isNull() | (conf < match_threshold), F.lit("no_match"))
-              .otherwise(F.lit("matched")))
-    out = scored.select("request_id", "school_id", result.alias("result"),
-                        F.when(result == "matched", F.col("person_id")).alias("person_id"),
-                        F.when(result == "matched", F.col("person_type")).alias("person_type"),
-                        F.when(F.col("is_live"), conf).cast("decimal(5,2)").alias("confidence_score"),
-                        F.when((result == "matched") & (conf < confident_threshold), F.lit("low_confidence"))
-                        .alias("flagged_reason"))
-    return out
+    live = F.coalesce("is_live", F.lit(False))
+    faces = active_faces(templates, credentials)
+    p, t = usable(probes.filter(live)), usable(faces)
+    p_blocks, t_blocks = block_counts(p, "_p"), block_counts(t, "_t")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    p = blocked(p, p_blocks, "request_id", "_p").join(t_blocks, GROUP).withColumn("_t", every("_t"))
+    t = blocked(t, t_blocks, "id", "_t").join(p_blocks, GROUP).withColumn("_p", every("_p"))
+    key = [*GROUP, "_p", "_t"]
+    found = p.select(*key, "request_id", "embedding").groupBy(*key).cogroup(
+        t.select(*key, "id", "embedding").groupBy(*key)).applyInPandas(
+        best_templates, "request_id long, template_id string, cosine double")
+    best = found.groupBy("request_id").agg(
+        F.min_by(F.struct("template_id", "cosine"), F.struct(-F.col("cosine"), "template_id")).alias("b")).select(
+        "request_id", "b.*")
+    who = faces.select(F.col("id").alias("template_id"), "person_id", "person_type")
+    scored = probes.join(best, "request_id", "left").join(who, "template_id", "left").withColumn(
+        "_conf", F.when(live, confidence("cosine")))
+    matched = F.coalesce(live & F.col("template_id").isNotNull() & (F.col("_conf") >= match_threshold), F.lit(False))
+    return scored.select(
+        "request_id", "school_id",
+        F.when(~live, "liveness_failed").when(matched, "matched").otherwise("no_match").alias("result"),
+        F.when(matched, F.col("person_id")).alias("person_id"),
+        F.when(matched, F.col("person_type")).alias("person_type"),
+        F.when(F.col("template_id").isNotNull(), F.col("_conf")).alias("confidence_score"),
+        F.when(matched & (F.col("_conf") < confident_threshold), "low_confidence").alias("flagged_reason"))
+
+
+def duplicate_face_identities(templates: DataFrame, credentials: DataFrame, threshold: float = 85.0) -> DataFrame:
+    """Pairs of different people of a school who have templates at least ``threshold`` alike.
+
+    ``template_pairs`` counts those pairs of templates, ``confidence_score``
+    is the highest. Roles of one person are the same person.
+    """
+    t = usable(active_faces(templates, credentials))
+    counts = block_counts(t, "_a")
+    t = blocked(t, counts, "id", "_a").join(counts.withColumnRenamed("_a", "_n"), GROUP)
+    key = [*GROUP, "_a", "_b"]
+    columns = [*key, "id", "person_id", "embedding"]
+    left = t.withColumn("_b", F.explode(F.sequence(F.col("_a"), F.col("_n") - 1))).select(*columns)
+    right = t.withColumnRenamed("_a", "_b").withColumn("_a", F.explode(F.sequence(F.lit(0), F.col("_b")))).select(
+        *[F.col(c).alias(c) for c in columns])  # aliases tell the two sides apart
+
+    def alike(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        if a.empty or b.empty:
+            return pd.DataFrame({"school_id": [], "one": [], "other": [], "cosine": []})
+        cosine = unit(a["embedding"]) @ unit(b["embedding"]).T
+        i, j = np.nonzero(np.floor(1e4 * cosine + 0.5) >= 100 * threshold)
+        wanted = a["person_id"].to_numpy(object)[i] != b["person_id"].to_numpy(object)[j]
+        if a["_a"].iloc[0] == a["_b"].iloc[0]:  # a block against itself holds each pair twice
+            wanted &= a["id"].to_numpy(object)[i] < b["id"].to_numpy(object)[j]
+        i, j = i[wanted], j[wanted]
+        text = lambda frame, column, at: pd.Series(frame[column].to_numpy(object)[at], dtype=object)
+        return pd.DataFrame({"school_id": text(a, "school_id", i), "one": text(a, "person_id", i),
+                             "other": text(b, "person_id", j), "cosine": cosine[i, j]})
+
+    found = left.groupBy(*key).cogroup(right.groupBy(*key)).applyInPandas(
+        alike, "school_id string, one string, other string, cosine double")
+    best = found.groupBy("school_id", F.least("one", "other").alias("person_a"),
+                         F.greatest("one", "other").alias("person_b")).agg(
+        F.max("cosine").alias("_cosine"), F.count(F.lit(1)).alias("template_pairs"))
+    return best.select("school_id", "person_a", "person_b", confidence("_cosine").alias("confidence_score"),
+                       "template_pairs")
+
+
+def face_template_erasure(templates: DataFrame, credentials: DataFrame, people: DataFrame, as_of: str) -> DataFrame:
+    """Why each template must go, the first reason that applies; ``reason`` is null for those that stay."""
+    owners = credentials.select(F.col("id").alias("credential_id"), "person_id", "person_type", F.lit(True).alias("_known"),
+                                (~F.col("is_active") | F.coalesce(F.col("revoked_at") <= F.lit(as_of).cast(
+                                    "timestamp_ntz"), F.lit(False))).alias("_revoked"))
+    active = people.groupBy("person_id", "person_type").agg(F.bool_or("is_active").alias("_active"))
+    judged = templates.select(F.col("id").alias("template_id"), "credential_id").join(
+        owners, "credential_id", "left").join(active, ["person_id", "person_type"], "left")
+    reason = (F.when(F.col("_known").isNull(), "credential_missing").when(F.col("_revoked"), "credential_revoked")
+              .when(F.col("_active").isNull(), "person_missing").when(~F.col("_active"), "person_inactive"))
+    return judged.select("template_id", "credential_id", "person_id", "person_type", reason.alias("reason"))

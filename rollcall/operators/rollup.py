@@ -111,6 +111,25 @@ def absence_fill(daily_late: DataFrame, calendar: DataFrame, expected: DataFrame
     return present.unionByName(filled)
 
 
+def lesson_absence_fill(period_late: DataFrame, events: DataFrame, schedules: DataFrame, people: DataFrame,
+                        schools: DataFrame) -> DataFrame:
+    """Lesson rows plus an Alpa row for each student of the class who missed a lesson that took place.
+
+    A lesson takes place on the dates on which the log has an event of it.
+    Active students of active schools are expected in the lessons of their class.
+    """
+    held = events.filter(F.col("schedule_id").isNotNull()).select("schedule_id", "date").distinct().join(
+        schedules.select("schedule_id", "class_id").dropDuplicates(["schedule_id"]), "schedule_id")
+    students = people.filter(F.col("is_active") & (F.col("person_type") == "student")).join(
+        schools.filter("is_active").select("school_id"), "school_id", "left_semi").select(
+        "school_id", "person_id", "person_type", "class_id").distinct()
+    missing = held.join(students, "class_id").join(
+        period_late, ["schedule_id", "person_id", "person_type", "date"], "left_anti")
+    filled = missing.select(*PERIOD_KEY, F.lit("Alpa").alias("status"), F.lit(0).alias("total_events"),
+                            F.lit(False).alias("has_anomaly"))
+    return period_late.select(*PERIOD_COLUMNS).unionByName(filled, allowMissingColumns=True)
+
+
 ABSENCE_COLUMNS = ["school_id", "person_id", "person_type", "date", "status", "first_check_in",
                    "last_check_out", "total_events"]
 

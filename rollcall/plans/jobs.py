@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators import audit, checkin, enrollment, fraud, quality, reports, rollup, schedule
+from rollcall.operators import audit, checkin, enrollment, face, fraud, quality, reports, rollup, schedule
 from rollcall.operators import devices as dev
 from rollcall.operators.corrections import correction_audit, correction_patches
 from rollcall.plans import base
 from rollcall.sources import eventlog
-from rollcall.sources.schemas import DAILY_COLUMNS, EVENT_LOG_COLUMNS, PERIOD_COLUMNS
+from rollcall.sources.schemas import DAILY_COLUMNS, EVENT_LOG_COLUMNS, FULL_EVENT_LOG, PERIOD_COLUMNS
 from rollcall.sources.tables import Tables, new_run_dir, shared_dir
 
 AUDIT_START, AUDIT_END = "2026-08-03 00:00:00", "2026-08-08 00:00:00"
@@ -62,6 +62,17 @@ def absence_fill(spark: SparkSession, root: str) -> DataFrame:
     return base.filled_daily(spark, root).select(*rollup.ABSENCE_COLUMNS)
 
 
+def lesson_absence_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Write the lesson table, absences included, partitioned by date and return it."""
+    t = Tables(spark, root)
+    ev = eventlog.staged(spark, base.event_log(spark, root), new_run_dir(spark, "events"))
+    late = base.late(spark, root, ev).filter(F.col("source_table") == "attendance_period")
+    path = new_run_dir(spark, "attendance_period")
+    eventlog.write_partitioned(rollup.lesson_absence_fill(late, ev, t.schedules_ref, t.people_ref, t.schools_ref), path)
+    return spark.read.parquet(path).select(*rollup.PERIOD_KEY, "status", "first_check_in", "last_check_out",
+                                           "total_events")
+
+
 def daily_status_lookup(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     lt = base.late(spark, root).filter(F.col("source_table") == "attendance_daily")
@@ -193,6 +204,56 @@ def enrollment_outcomes(spark: SparkSession, root: str) -> DataFrame:
     return reports.enrollment_outcomes(v)
 
 
+# ---------------------------------------------------------------- faces
+ERASURE_AS_OF = "2026-10-05 00:00:00"
+
+
+def _templates(t: Tables) -> DataFrame:
+    return t.face_vectors.filter(F.col("credential_id").isNotNull())
+
+
+def _face_matches(t: Tables, verdicts: DataFrame) -> DataFrame:
+    """Results of the valid face scans whose image has been looked at."""
+    scans = verdicts.filter(F.col("status") == "processing").select("request_id", "school_id")
+    probes = t.face_vectors.filter(F.col("request_id").isNotNull()).groupBy("request_id").agg(
+        F.min_by(F.struct("model_version", "embedding", F.col("liveness_passed").alias("is_live")), "id").alias("p"))
+    return face.face_match(scans.join(probes, "request_id").select("request_id", "school_id", "p.*"), _templates(t),
+                           t.credentials)
+
+
+def face_match(spark: SparkSession, root: str) -> DataFrame:
+    """Who each face scan shows, with a confidence."""
+    return _face_matches(Tables(spark, root), base.device_verdicts(spark, root))
+
+
+def duplicate_face_identities(spark: SparkSession, root: str) -> DataFrame:
+    """People of one school whose enrolled faces look the same."""
+    t = Tables(spark, root)
+    return face.duplicate_face_identities(_templates(t), t.credentials)
+
+
+def face_template_erasure(spark: SparkSession, root: str) -> DataFrame:
+    """Write the templates that may stay and report those to erase."""
+    t = Tables(spark, root)
+    gone = face.face_template_erasure(_templates(t), t.credentials, t.people_ref, ERASURE_AS_OF).filter(
+        F.col("reason").isNotNull())
+    _templates(t).join(gone.select(F.col("template_id").alias("id")), "id", "left_anti").write.parquet(
+        new_run_dir(spark, "face_templates_kept"))
+    return gone
+
+
+def full_event_log(spark: SparkSession, root: str) -> DataFrame:
+    """Build the log of every recognised scan, faces included, and of scans that match nobody."""
+    t = Tables(spark, root)
+    verdicts = eventlog.staged(spark, base.device_verdicts(spark, root), new_run_dir(spark, "verdicts"))
+    known = checkin.event_union(verdicts, base.teacher_verdicts(spark, root))
+    others = checkin.unmatched_and_face_events(verdicts, _face_matches(t, verdicts), t.schedules_ref)
+    path = new_run_dir(spark, "full_event_log")
+    eventlog.append_events(spark, known.unionByName(others, allowMissingColumns=True), path, FULL_EVENT_LOG)
+    return spark.read.schema(FULL_EVENT_LOG).parquet(path).select(
+        *EVENT_LOG_COLUMNS[:8], "confidence_score", *EVENT_LOG_COLUMNS[8:])
+
+
 # ---------------------------------------------------------------- data quality
 def _cached_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     t = Tables(spark, root)
@@ -388,3 +449,21 @@ def sync_export(spark: SparkSession, root: str) -> DataFrame:
     first = run_export(spark, export_candidates(spark, root), out)
     run_export(spark, export_candidates(spark, root), out)
     return first.select("source_table", "source_id", "target_table", "date", "status")
+
+
+def export_catch_up(spark: SparkSession, root: str) -> DataFrame:
+    """Send again what failed or was corrected since, replace it in the target tables and log the attempts."""
+    from rollcall.operators import export
+    t = Tables(spark, root)
+    out = new_run_dir(spark, "catch_up")
+    ev = eventlog.staged(spark, base.event_log(spark, root), eventlog.child(out, "events"))
+    lessons = base.late(spark, root, ev).filter(F.col("source_table") == "attendance_period")
+    sent = export.route(export.export_rows(base.filled_daily(spark, root, ev), lessons))
+    now = export.route(export.export_rows(base.corrected_daily(spark, root, ev), base.corrected_period(spark, root, ev)))
+    routed = F.col("target_table").isNotNull()
+    due = eventlog.staged(spark, export.due_exports(now.filter(routed), sent, t.export_outcomes),
+                          eventlog.child(out, "due"))
+    export.target_rows(sent.filter(routed), t.export_outcomes, due).write.partitionBy("target_table").parquet(
+        eventlog.child(out, "exported"))
+    export.sync_records(due, EXPORT_AS_OF).write.parquet(eventlog.child(out, "sync_log"))
+    return due.select("source_table", "source_id", "target_table", "reason", *export.EXPORT_FIELDS)

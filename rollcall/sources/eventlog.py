@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rollcall.sources.schemas import EVENT_LOG
 
@@ -36,13 +37,13 @@ def by_date(df: DataFrame, col: str = "date") -> DataFrame:
     return df.hint("rebalance", col)
 
 
-def append_events(spark: SparkSession, events: DataFrame, path: str) -> int:
+def append_events(spark: SparkSession, events: DataFrame, path: str, schema: StructType = EVENT_LOG) -> int:
     """Append events whose id is not yet stored; returns the number of dates touched.
 
     Only the partitions of the batch's own dates are read to find stored ids,
     so the check costs one day's rows, not the whole log.
     """
-    events = events.select(*EVENT_LOG.fieldNames()).dropDuplicates(["id"])
+    events = events.select(*schema.fieldNames()).dropDuplicates(["id"])
     dates = touched_dates(events)
     if not dates:
         return 0

@@ -50,6 +50,13 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id", S, False), ("credential_id", S, False), ("embedding_encrypted", T.BinaryType(), False),
         ("model_version", S, False), ("quality_score", T.DecimalType(5, 2), True),
         ("created_at", NTZ, False)),
+    "face_vectors": _struct(
+        ("id", S, False), ("credential_id", S, True), ("request_id", L, True),
+        ("embedding", T.ArrayType(T.FloatType()), True), ("model_version", S, False),
+        ("quality_score", T.DecimalType(5, 2), True), ("liveness_passed", B, True), ("created_at", NTZ, True)),
+    "export_outcomes": _struct(
+        ("attempt_id", L, False), ("source_table", S, False), ("source_id", S, False),
+        ("attempted_at", NTZ, False), ("succeeded", B, False), ("error_message", S, True)),
     "qr_tokens": _struct(
         ("id", S, False), ("device_id", S, False), ("token", S, False), ("valid_from", NTZ, False),
         ("valid_until", NTZ, False), ("used_at", NTZ, True), ("used_by_event_id", L, True)),
@@ -90,6 +97,9 @@ EVENT_LOG = _struct(
     ("is_valid", B, True), ("flagged_reason", S, True), ("raw_payload", S, True),
     ("recorded_at", NTZ, True), ("date", D, True))
 
+# The log with face scans and scans of nobody known, which carry a confidence score.
+FULL_EVENT_LOG = T.StructType([*EVENT_LOG.fields, T.StructField("confidence_score", T.DoubleType())])
+
 EVENT_LOG_COLUMNS = ["id", "school_id", "device_id", "schedule_id", "person_id", "person_type",
                      "method", "event_type", "is_valid", "flagged_reason", "recorded_at", "date"]
 
