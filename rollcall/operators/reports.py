@@ -14,6 +14,7 @@ from rollcall.functions.columns import hms_to_seconds, week_start
 from rollcall.functions.quantiles import exact_median
 from rollcall.operators.checkin import DUPLICATE_REASON
 from rollcall.operators.rollup import EXCUSED, PRESENT
+from rollcall.sources.schemas import ATTENDANCE_STATUSES
 
 STATUS_COUNTS = [("hadir", "Hadir"), ("terlambat", "Terlambat"), ("sakit", "Sakit"), ("izin", "Izin"),
                  ("alpa", "Alpa")]
@@ -225,3 +226,24 @@ def correction_keys(corrections: DataFrame) -> DataFrame:
     return (corrections.filter(F.col("source_table") == "attendance_daily")
             .select(parts[1].alias("person_id"), parts[2].alias("person_type"),
                     F.try_to_date(parts[3], "yyyy-MM-dd").alias("date")).distinct())
+
+
+def school_day_summary(events: DataFrame, daily: DataFrame, period: DataFrame, exported: DataFrame) -> DataFrame:
+    """What each school day holds: events, people by corrected status, lessons, corrections and exports.
+
+    One row per school and date with events. Each input is counted on its own
+    before the counts meet, so no row is multiplied.
+    """
+    day = ["school_id", "date"]
+    statuses = [F.count_if(F.col("status") == s).alias(s.lower()) for s in ATTENDANCE_STATUSES]
+    changed = F.count_if(F.col("corrections") > 0)
+    sent = exported.select(F.split("source_id", r"\|")[0].alias("school_id"), "date", "source_table", "source_id")
+    counts = [daily.groupBy(*day).agg(F.count("*").alias("people"), *statuses, changed.alias("_daily")),
+              period.groupBy(*day).agg(F.count("*").alias("lesson_rows"), changed.alias("_lessons")),
+              sent.distinct().groupBy(*day).agg(F.count("*").alias("exported"))]
+    out = events.groupBy(*day).agg(F.count("*").alias("events"))
+    for part in counts:
+        out = out.join(part, day, "left")
+    out = out.fillna(0).withColumn("corrected", F.col("_daily") + F.col("_lessons"))
+    return out.select(*day, "events", "people", *[s.lower() for s in ATTENDANCE_STATUSES], "lesson_rows", "corrected",
+                      "exported")

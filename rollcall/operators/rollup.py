@@ -8,7 +8,7 @@ large share of the events never concentrates raw rows in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.columns import hms_of, hms_to_seconds
@@ -18,6 +18,8 @@ DAILY_KEY = ["school_id", "person_id", "person_type", "date"]
 PERIOD_KEY = ["school_id", "schedule_id", "person_id", "person_type", "date"]
 #: The order in which a lesson row's key makes up its source id.
 PERIOD_SOURCE = [*DAILY_KEY, "schedule_id"]
+#: Students and staff are late after this time unless their school sets another.
+DAILY_CUTOFF = "07:00:00"
 PRESENT = ["Hadir", "Terlambat"]
 EXCUSED = ["Sakit", "Izin"]
 
@@ -47,8 +49,13 @@ def attendance_period(events: DataFrame) -> DataFrame:
     return rows.groupBy(*PERIOD_KEY).agg(*_measures()).select(*PERIOD_COLUMNS)
 
 
+def is_late(first_check_in: Column | str, cutoff: Column | str, grace_s: int = 0) -> Column:
+    """Whether a first check-in is strictly after cutoff + grace; not so if either is null."""
+    return F.coalesce(hms_to_seconds(first_check_in) > hms_to_seconds(cutoff) + grace_s, F.lit(False))
+
+
 def late_status(daily: DataFrame, period: DataFrame, schedules: DataFrame,
-                daily_cutoff: str = "07:00:00", grace_s: int = 0,
+                daily_cutoff: str = DAILY_CUTOFF, grace_s: int = 0,
                 cutoffs: DataFrame | None = None) -> DataFrame:
     """Status Terlambat when the first check-in is strictly after cutoff + grace.
 
@@ -65,8 +72,7 @@ def late_status(daily: DataFrame, period: DataFrame, schedules: DataFrame,
     starts = schedules.select("schedule_id", F.col("start_time").alias("_cut")).dropDuplicates(["schedule_id"])
     p = period.withColumn("source_table", F.lit("attendance_period")).join(starts, "schedule_id", "left")
     both = d.unionByName(p)
-    late = hms_to_seconds("first_check_in") > hms_to_seconds("_cut") + grace_s
-    return both.withColumn("status", F.when(F.coalesce(late, F.lit(False)), F.lit("Terlambat"))
+    return both.withColumn("status", F.when(is_late("first_check_in", "_cut", grace_s), F.lit("Terlambat"))
                            .otherwise(F.col("status"))).drop("_cut")
 
 

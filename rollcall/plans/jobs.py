@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators import audit, checkin, enrollment, face, fraud, quality, reports, rollup, schedule
+from rollcall.operators import audit, checkin, enrollment, face, fraud, keys, quality, reports, rollup, schedule
+from rollcall.operators import corrections as corr
 from rollcall.operators import devices as dev
 from rollcall.operators.corrections import correction_audit, correction_patches
 from rollcall.plans import base
@@ -94,6 +95,20 @@ def correction_apply(spark: SparkSession, root: str) -> DataFrame:
     return d.select(*cols).unionByName(p.select(*cols)).filter(F.col("corrections") > 0)
 
 
+def buffered_scan_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Propose earlier arrivals for scans uploaded late; the correction log with the proposals is written beside."""
+    t = Tables(spark, root)
+    out = new_run_dir(spark, "buffered_corrections")
+    ev = eventlog.staged(spark, base.event_log(spark, root), eventlog.child(out, "events"))
+    daily = base.late(spark, root, ev).filter(F.col("source_table") == "attendance_daily")
+    found = eventlog.staged(spark, corr.buffered_scan_corrections(
+        daily, ev, dev.buffered_requests(t.device_requests, t.devices)), eventlog.child(out, "proposals"))
+    log = t.attendance_correction_log
+    log.unionByName(corr.new_requests(found, log, "buffered-scans", "reader was offline", EXPORT_AS_OF)).write.parquet(
+        eventlog.child(out, "attendance_correction_log.parquet"))
+    return found
+
+
 # ---------------------------------------------------------------- timetable
 def teacher_schedule_resolve(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
@@ -369,6 +384,22 @@ def qr_token_redeem(spark: SparkSession, root: str) -> DataFrame:
     return verdicts
 
 
+def presence_ticket_redeem(spark: SparkSession, root: str) -> DataFrame:
+    """Judge the tickets of on-site verifiers, write them with the redeemed ones spent, and check teachers in."""
+    t = Tables(spark, root)
+    path = new_run_dir(spark, "presence_tickets")
+    verdicts = eventlog.staged(spark, keys.presence_ticket_redeem(
+        t.presented_tickets, base.teacher_verdicts(spark, root)), eventlog.child(path, "verdicts"))
+    keys.spend_tickets(t.presented_tickets, verdicts).write.parquet(eventlog.child(path, "presence_tickets"))
+    checked = keys.teacher_checkin_with_tickets(t.teacher_requests, t.schools_ref, t.school_networks, verdicts)
+    return verdicts.join(checked.select("request_id", "status", "reason", "network_recognized"), "request_id", "left")
+
+
+def device_key_asof(spark: SparkSession, root: str) -> DataFrame:
+    """The signing key in force for each event that a device logged."""
+    return keys.device_key_asof(base.device_event_log(spark, root), Tables(spark, root).device_keys)
+
+
 def unenrolled_cards(spark: SparkSession, root: str) -> DataFrame:
     return fraud.unenrolled_cards(base.device_verdicts(spark, root), Tables(spark, root).credentials)
 
@@ -415,6 +446,7 @@ def aggregate_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- export
 EXPORT_AS_OF = "2026-10-05 00:00:00"
+ANSWERS_AS_OF = "2026-10-06 00:00:00"
 
 
 def export_candidates(spark: SparkSession, root: str) -> DataFrame:
@@ -467,3 +499,48 @@ def export_catch_up(spark: SparkSession, root: str) -> DataFrame:
         eventlog.child(out, "exported"))
     export.sync_records(due, EXPORT_AS_OF).write.parquet(eventlog.child(out, "sync_log"))
     return due.select("source_table", "source_id", "target_table", "reason", *export.EXPORT_FIELDS)
+
+
+def sync_log_record(spark: SparkSession, root: str) -> DataFrame:
+    """Log all exports and the main system's answers to them; return the latest state of each exported row."""
+    from rollcall.operators import export
+    out = new_run_dir(spark, "sync_log")
+    rows = export_candidates(spark, root).filter(F.col("target_table").isNotNull())
+    sent = eventlog.staged(spark, export.sync_records(rows, EXPORT_AS_OF), eventlog.child(out, "sent"))
+    answers = export.sync_log_record(sent, Tables(spark, root).export_outcomes, ANSWERS_AS_OF)
+    log = eventlog.staged(spark, sent.unionByName(answers), eventlog.child(out, "log"))
+    return export.sync_state(log).drop("row_hash")
+
+
+# ---------------------------------------------------------------- the whole day
+def close_school_days(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Log, roll up, correct, seal and export all school days into ``out``; one summary row per school and day.
+
+    The event log, the exported rows and the sync log in ``out`` only grow by
+    what they lack, so a second run adds nothing. Derived tables go to a fresh
+    folder of each run.
+    """
+    from rollcall.operators import export
+    t = Tables(spark, root)
+    log_path, run = eventlog.child(out, "events"), new_run_dir(spark, "day_close_tables")
+    eventlog.append_events(spark, base.event_log(spark, root, with_payload=True), log_path)
+    ev = eventlog.read_event_log(spark, log_path).select(*EVENT_LOG_COLUMNS)
+    filled = eventlog.staged(spark, base.filled_daily(spark, root, ev), eventlog.child(run, "daily_before"))
+    lessons = eventlog.staged(spark, base.late(spark, root, ev).filter(F.col("source_table") == "attendance_period"),
+                              eventlog.child(run, "lessons_before"))
+    changes = t.attendance_correction_log
+    correction_audit(filled, lessons, changes).write.parquet(eventlog.child(run, "correction_audit"))
+    tables = {}
+    for name, rows in (("attendance_daily", corr.apply_to_daily(filled, changes)),
+                       ("attendance_period", corr.apply_to_period(lessons, changes))):
+        eventlog.write_partitioned(rows, eventlog.child(run, name))
+        tables[name] = spark.read.schema(rows.schema).parquet(eventlog.child(run, name))
+    seal_event_log(spark, ev, run)
+    sent = run_export(spark, export.route(export.export_rows(*tables.values())), out)
+    exported = spark.read.schema(sent.schema).parquet(eventlog.child(out, "exported"))
+    return reports.school_day_summary(ev, *tables.values(), exported)
+
+
+def school_day_close(spark: SparkSession, root: str) -> DataFrame:
+    """Close every school day from the raw requests to the export."""
+    return close_school_days(spark, root, new_run_dir(spark, "day_close"))

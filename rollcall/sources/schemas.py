@@ -68,6 +68,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "device_keys": _struct(
         ("id", S, False), ("device_id", S, False), ("public_key", S, False), ("algorithm", S, False),
         ("is_active", B, False), ("registered_at", NTZ, False), ("revoked_at", NTZ, True)),
+    "presented_tickets": _struct(
+        ("request_id", L, False), ("verifier_id", S, False), ("verifier_school_id", S, False),
+        ("verifier_is_active", B, False), ("nonce", S, False), ("issued_at", NTZ, True), ("expires_at", NTZ, True),
+        ("used_at", NTZ, True)),
     "local_verifiers": _struct(
         ("id", S, False), ("school_id", S, False), ("internal_hostname", S, False),
         ("public_key", S, False), ("algorithm", S, False), ("is_active", B, False),
