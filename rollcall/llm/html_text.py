@@ -103,9 +103,8 @@ def learn(pages: DataFrame, most: int = 5000, prior: float = 20.0) -> dict[str,
             if not any(marked(parts) for parts, _ in found):
                 continue
             for parts, words in found:
-                within = marked(parts)
-                for part in set(parts[within:] if within else parts):
-                    (inside if within else outside)[part] += words
+                for part in set(parts):
+                    (inside if marked(parts) else outside)[part] += words
         names = list(inside | outside)
         return {"part": names, "inside": [inside[n] for n in names], "outside": [outside[n] for n in names]} \
             if names else None
@@ -124,10 +123,13 @@ def surrounds(part: str, within: bool = False) -> bool:
 
 
 def word_score(parts: tuple[str, ...], scores: dict[str, float]) -> float:
-    """1 for words of main text, ``OUTSIDE`` if a part around them speaks against it."""
+    """1 for words of main text, ``OUTSIDE`` if a part around them speaks against it.
+
+    Parts around marked content have no say in it, only those inside.
+    """
     within = marked(parts)
-    for i, part in enumerate(parts):
-        header = part.startswith("header") and 0 < within <= i
+    for part in parts[within:]:
+        header = part.startswith("header") and within > 0
         if part.split(".")[0] not in CONTENT and (
                 surrounds(part, header) or not header and scores.get(part, 0.0) < -1.0):
             return OUTSIDE

@@ -226,3 +226,11 @@ def test_main_text():
             "<script>var x='<p>';</script><footer>&copy; us</footer>")
     assert html_text.main_text(page, {}) == "A&B title\nOne two three four.\nFive six seven eight.\nitem one"
     assert html_text.main_text(None, {}) == html_text.main_text("", {}) == ""
+
+
+def test_articles_in_wrappers_they_share_with_menus(spark):
+    page = ("<div class=container><div class=menu-row>{0} one two three four five six</div><article><p>Story {0} has a text."
+            "</article><div class=links>see also this and that</div></div>")
+    pages = spark.createDataFrame([(i, "u", page.format(i)) for i in range(100)], "page_id long, url string, html string")
+    assert {r["page_id"]: r["text"] for r in html_text.extract_text(pages).collect()} == {
+        i: f"Story {i} has a text." for i in range(100)}
