@@ -4,9 +4,11 @@ Every word has a score: how much likelier toxic documents use it than clean
 ones, smoothed by a Dirichlet prior that follows the words' overall use. Words
 that don't tell the classes apart share one small negative score. A single
 pass over a text finds all maximal segments with a positive sum, its toxic
-passages. Long texts reach high sums by chance, so the sum is calibrated
-against text length as in extreme-value statistics of segment scores: the
-log of the chance falls with the sum and rises with the log of the length.
+passages. Long texts reach high sums by chance. By the extreme-value statistics
+of segment scores, the best passage of a clean text grows with the log of the
+text's length, and log-odds need no further scale. A text is therefore judged
+by how far its best passage exceeds that log, and insults scattered over a book
+don't add up.
 """
 
 from __future__ import annotations
@@ -31,8 +33,8 @@ class Model:
     scores: dict[str, float]
     #: Score of every word that is not in ``scores``; below 0.
     other: float
-    #: Weights of the sum of segment scores, the log of the word count, and 1.
-    weights: tuple[float, float, float]
+    #: Weights of the best passage's excess over chance, and 1.
+    weights: tuple[float, float]
 
 
 def segments(places: list[int], scores: list[float], other: float) -> list[tuple[int, int, float]]:
@@ -70,9 +72,9 @@ def passages(text: str, model: Model) -> tuple[int, list[tuple[int, int, float]]
     return len(words), segments(places, [known[words[i]] for i in places], model.other) if places else []
 
 
-def features(text: str, model: Model) -> tuple[float, float, float]:
+def features(text: str, model: Model) -> tuple[float, float]:
     n, found = passages(text, model)
-    return sum(s for _, _, s in found), math.log(n + 1), 1.0
+    return max((s for _, _, s in found), default=0.0) - math.log(n + 1), 1.0
 
 
 def sample(labels: DataFrame, usable: Column, most: int) -> DataFrame:
@@ -100,7 +102,7 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, most_labels: int = 5
     totals = {r["_toxic"]: r["n"] for r in known.groupBy("_toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     if len(totals) < 2:
         rate = 0.999 if True in totals else 0.001
-        return Model({}, -1e-3, (0.0, 0.0, math.log(rate / (1 - rate))))
+        return Model({}, -1e-3, (0.0, math.log(rate / (1 - rate))))
 
     def word_sets(batch: pa.RecordBatch) -> dict:
         rows = []
@@ -125,21 +127,21 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, most_labels: int = 5
     toxic = [r for r in best if r["score"] > 0]
     other = math.log((1 - sum(r["bad"] for r in toxic) / n_bad) / (1 - sum(r["good"] for r in toxic) / n_good)) \
         if toxic else 0.0
-    model = Model({r["word"]: r["score"] for r in best}, min(other, -1e-3), (0.0, 0.0, 0.0))
+    model = Model({r["word"]: r["score"] for r in best}, min(other, -1e-3), (0.0, 0.0))
 
     def run(batch: pa.RecordBatch) -> dict:
         rows = [features(text, model) for text in texts(batch, "text")]
-        return {"segments": [r[0] for r in rows], "length": [r[1] for r in rows], "toxic": batch.column("_toxic")}
+        return {"excess": [r[0] for r in rows], "toxic": batch.column("_toxic")}
 
-    seen = map_texts(known, run, "segments double, length double, toxic boolean").toPandas()
+    seen = map_texts(known, run, "excess double, toxic boolean").toPandas()
     shares = labels.filter(usable).groupBy((F.col("toxic") > 0).alias("t")).count().collect()
     shares = {r["t"]: r["count"] for r in shares if r["t"] is not None}
     each = np.where(seen["toxic"], shares[True] / totals[True], shares[False] / totals[False])
     return Model(model.scores, model.other, calibrated(
-        np.stack([seen["segments"], seen["length"], np.ones(len(seen))], axis=1), seen["toxic"].to_numpy(float), each))
+        np.stack([seen["excess"], np.ones(len(seen))], axis=1), seen["toxic"].to_numpy(float), each))
 
 
-def calibrated(x: np.ndarray, y: np.ndarray, each: np.ndarray, ridge: float = 1.0) -> tuple[float, float, float]:
+def calibrated(x: np.ndarray, y: np.ndarray, each: np.ndarray, ridge: float = 1.0) -> tuple[float, ...]:
     """Logistic weights by Newton's method; ``each`` says how many documents a row stands for."""
     w, hold = np.zeros(x.shape[1]), ridge * np.diag([1.0] * (x.shape[1] - 1) + [1e-3])
     for _ in range(50):
@@ -157,7 +159,7 @@ def toxicity_score(model: Model, text: str = "text") -> Column:
 
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
-        x = np.array([features(value, model) for value in each(column)]).reshape(-1, 3) @ weights
+        x = np.array([features(value, model) for value in each(column)]).reshape(-1, 2) @ weights
         return pa.array(1 / (1 + np.exp(-np.clip(x, -30, 30))))
 
     return score(text)

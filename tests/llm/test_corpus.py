@@ -7,6 +7,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 import xxhash
 
@@ -78,7 +79,6 @@ def test_line_index_takes_documents_in_and_out(spark, docs):
 
 
 def test_cuckoo_filter_forgets_only_what_is_removed():
-    import numpy as np
     keys = np.random.default_rng(1).integers(0, 1 << 63, 20_000).astype(np.uint64)
     held = CuckooFilter.sized(len(keys))
     held.add(keys)
@@ -219,6 +219,16 @@ def test_toxic_passages(spark, empty):
     assert toxicity.segments([2, 4], [3.0, 2.0], -1.0) == [(2, 4, 4.0)]
 
 
+def test_scattered_insults_do_not_make_a_long_text_toxic():
+    # "grunk" and "blarg" are made-up insults
+    model = toxicity.Model({"grunk": 9.0, "blarg": 9.0}, -0.02, ())
+    short = [("ka lo " * n + "grunk you blarg " * (i % 2), i % 2) for n in range(20, 220) for i in range(2)]
+    x = np.array([toxicity.features(text, model) for text, _ in short])
+    weights = toxicity.calibrated(x, np.array([toxic for _, toxic in short], float), np.ones(len(short)))
+    chance = lambda text: 1 / (1 + np.exp(-np.dot(toxicity.features(text, model), weights)))
+    assert chance(("ka lo " * 10_000 + "grunk ") * 8) < 0.5 < 0.7 < chance("ka lo " * 100 + "grunk you blarg")
+
+
 def test_main_text():
     page = ("<html><body><nav><a>Home</a> <a>News</a></nav><header>Site</header><div class='cookie-notice'>We use cookies</div>"
             "<div id=content><h2>A&amp;B title</h2><p>One two <i>th</i>ree four.<div class=ad>buy now</div>"
