@@ -4,7 +4,7 @@ Each paragraph is hashed to a wide vector, and a document's fingerprint is the
 sum of its paragraphs' vectors modulo powers of two. The order of paragraphs
 therefore doesn't matter, and a paragraph can be inserted or deleted without
 reading the rest. The first ``EXACT`` numbers (modulo 2^64) tell equal
-documents; the ``ROUGH`` others (modulo 2^16) count word triples with random
+documents; the ``ROUGH`` others (modulo 2^32) count word triples with random
 signs, so the cosine of two fingerprints estimates how much text they share.
 """
 
@@ -49,7 +49,7 @@ def fingerprints(values: list[str]) -> tuple[np.ndarray, np.ndarray]:
     keys, text = np.r_[keys[whole], own[last > first]], np.r_[text[:len(whole)][whole], row[last > first]]
     place = text * ROUGH + (keys % np.uint64(ROUGH)).astype(np.int64)
     sign = np.where(keys >> np.uint64(63), 1.0, -1.0)
-    rough = np.bincount(place, sign, len(values) * ROUGH).astype(np.int64).astype(np.int16)
+    rough = np.bincount(place, sign, len(values) * ROUGH).astype(np.int64).astype(np.int32)
     return exact, rough.reshape(-1, ROUGH)
 
 
@@ -59,7 +59,7 @@ def written(exact: np.ndarray, rough: np.ndarray) -> list[str]:
 
 def parsed(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     raw = base64.b64decode(fingerprint)
-    return np.frombuffer(raw[:8 * EXACT], np.uint64), np.frombuffer(raw[8 * EXACT:], np.int16)
+    return np.frombuffer(raw[:8 * EXACT], np.uint64), np.frombuffer(raw[8 * EXACT:], np.int32)
 
 
 def combined(fingerprint: str, change: str, sign: int = 1) -> str:

@@ -160,6 +160,13 @@ def test_fingerprints_add_up_and_meet_the_next_document(docs, empty):
     assert fingerprints.edited_fingerprints(empty).count() == 0
 
 
+def test_fingerprints_of_long_repetitive_texts():
+    own, edited = fingerprints.fingerprints(["ha " * 40_000, "ha " * 20_000 + "ho " * 20_000])[1]
+    assert fingerprints.likeness(own[None], edited[None])[0] > 0.6
+    one = lambda t: fingerprints.written(*fingerprints.fingerprints([t]))[0]
+    assert fingerprints.combined(one("ha " * 40_000), one("ho")) == one("ha " * 40_000 + "\nho")
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_tokens_equal_the_library(name):
     own = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
