@@ -5,8 +5,9 @@ linear scan finds the contiguous region with the largest sum. Pages that mark
 their content themselves (``article`` or ``main``) serve as labels: over all
 pages, each kind of part gets the log of how much likelier its words are inside
 the marked content than outside. Parts that no labelled page shows are judged
-by their names. Inside the region, blocks in parts with a negative score
-(adverts, comments, forms) are left out.
+by their names. A part around most of a page's text can't tell which of it is
+the main text, so it has no say there. Inside the region, blocks with a negative
+score (adverts, comments, forms) are left out.
 """
 
 from __future__ import annotations
@@ -42,8 +43,14 @@ SURROUNDS = re.compile(
     r"masthead|menu|modal|nav|navbar|navigation|newsletter|notices?|popup|promo\w*|related|repl(?:y|ies)|search|share|"
     r"sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget|contentinfo|complementary)(?:$|[\s_-])", re.I)
 TAG_COST = 0.05
-#: Score of words in a part that surrounds main text.
+#: Score of words outside the marked content.
 OUTSIDE = -1.0
+#: So many words inside or outside the main text a part's name is worth.
+PRIOR = 20.0
+#: Text is kept unless its log-odds are below minus this.
+LEAN = 1.0
+#: A part of a page: its kind and where it starts.
+Part = tuple[str, int]
 
 
 def parts_of(tag: str, attributes: str) -> str | None:
@@ -52,16 +59,16 @@ def parts_of(tag: str, attributes: str) -> str | None:
     return f"{tag}.{names}" if names else tag if tag in CONTENT | ASIDE else None
 
 
-def blocks(page: str) -> Iterator[tuple[str, tuple[str, ...], int]]:
+def blocks(page: str) -> Iterator[tuple[str, tuple[Part, ...], int]]:
     """Each block of text with the parts around it, outermost first, and the tags since the last one."""
-    open_parts: list[tuple[str, str | None]] = []
+    open_parts: list[tuple[str, str | None, int]] = []
     pieces, tags, at = [], 0, 0
 
     def text() -> str:
         return " ".join(html.unescape("".join(pieces)).split())
 
-    def around() -> tuple[str, ...]:
-        return tuple(name for _, name in open_parts if name)
+    def around() -> tuple[Part, ...]:
+        return tuple((kind, start) for _, kind, start in open_parts if kind)
 
     for found in TOKEN.finditer(page):
         pieces.append(page[at:found.start()])
@@ -79,8 +86,8 @@ def blocks(page: str) -> Iterator[tuple[str, tuple[str, ...], int]]:
             continue
         if not found[2]:
             if not found[4].endswith("/"):
-                open_parts.append((tag, parts_of(tag, found[4])))
-        elif any(tag == name for name, _ in open_parts):
+                open_parts.append((tag, parts_of(tag, found[4]), at))
+        elif any(tag == name for name, _, _ in open_parts):
             while open_parts.pop()[0] != tag:
                 pass
     pieces.append(page[at:])
@@ -88,68 +95,109 @@ def blocks(page: str) -> Iterator[tuple[str, tuple[str, ...], int]]:
         yield block, around(), tags
 
 
-def marked(parts: tuple[str, ...]) -> int:
+def element(part: Part) -> str:
+    return part[0].partition(".")[0]
+
+
+def marked(parts: tuple[Part, ...]) -> int:
     """How many of the outer parts lead to the marked content, or 0."""
-    return next((i + 1 for i, part in enumerate(parts) if part.split(".")[0] in CONTENT), 0)
+    return next((i + 1 for i, part in enumerate(parts) if element(part) in CONTENT), 0)
+
+
+def evidence(page: str) -> Iterator[tuple[str, int, bool]]:
+    """Kinds of parts with the words they hold and whether these are in the page's largest article.
+
+    Without an article, its ``main`` counts. Nothing is said of other marked
+    content, and words beside the article don't speak against a part around both.
+    """
+    found = [(parts, block.count(" ") + 1) for block, parts, _ in blocks(page)]
+    sizes = Counter()
+    for parts, words in found:
+        sizes.update({part: words for part in parts if element(part) in CONTENT})
+    if not sizes:
+        return
+    article = max(sizes, key=lambda part: (element(part) == "article", sizes[part]))
+    around = {part for parts, _ in found if article in parts for part in parts[:parts.index(article)]}
+    for parts, words in found:
+        inside, said = article in parts, parts
+        if inside:
+            start = parts.index(article) + 1
+            aside = next((i for i in range(start, len(parts)) if element(parts[i]) in ASIDE - {"header"}), None)
+            if aside is not None:
+                inside, said = False, parts[aside:]
+        elif marked(parts):
+            continue
+        for kind in {part[0] for part in said if inside or part not in around}:
+            yield kind, words, inside
 
 
-def learn(pages: DataFrame, most: int = 5000, prior: float = 20.0) -> dict[str, float]:
-    """Scores of the ``most`` commonest kinds of parts, from all pages that mark their content."""
+def weight(kind: str, inside: int = 0, outside: int = 0) -> float:
+    """Log-odds that words in such a part are main text; its name decides if there is no count."""
+    tag, _, names = kind.partition(".")
+    surrounds = tag in ASIDE or bool(SURROUNDS.search(names))
+    return math.log(inside + PRIOR * (not surrounds) + 1) - math.log(outside + PRIOR * surrounds + 1)
+
+
+def learn(pages: DataFrame, most: int = 5000) -> dict[str, float]:
+    """Weights of the ``most`` commonest kinds of parts, from all pages that mark their content."""
 
     def count(batch: pa.RecordBatch) -> dict | None:
-        inside, outside = Counter(), Counter()
+        sides = Counter(), Counter()
         for page in texts(batch, "html"):
-            found = [(parts, block.count(" ") + 1) for block, parts, _ in blocks(page)]
-            if not any(marked(parts) for parts, _ in found):
-                continue
-            for parts, words in found:
-                for part in set(parts):
-                    (inside if marked(parts) else outside)[part] += words
-        names = list(inside | outside)
-        return {"part": names, "inside": [inside[n] for n in names], "outside": [outside[n] for n in names]} \
-            if names else None
+            for kind, words, inside in evidence(page):
+                sides[inside][kind] += words
+        outside, inside = sides
+        kinds = list(inside | outside)
+        return {"part": kinds, "inside": [inside[k] for k in kinds], "outside": [outside[k] for k in kinds]} \
+            if kinds else None
 
     counts = map_texts(pages.select("html"), count, "part string, inside long, outside long", "html")
     counts = counts.groupBy("part").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
     best = counts.orderBy(F.desc(F.col("inside") + F.col("outside")), "part").limit(most).collect()
-    return {r["part"]: math.log((r["inside"] + prior * (not surrounds(r["part"]))) + 1)
-            - math.log(r["outside"] + prior * surrounds(r["part"]) + 1) for r in best}
-
+    return {r["part"]: weight(*r) for r in best}
 
-def surrounds(part: str, within: bool = False) -> bool:
-    """Whether a part's name says that it isn't main text; an article's own header is."""
-    tag, _, names = part.partition(".")
-    return tag in ASIDE and not (tag == "header" and within) or bool(SURROUNDS.search(names))
 
+def telling(page: str) -> tuple[bool, list[tuple[str, list[str] | None, int]]]:
+    """Whether the page marks its content, and each block with the kinds of parts that have a say and the tags before.
 
-def word_score(parts: tuple[str, ...], scores: dict[str, float]) -> float:
-    """1 for words of main text, ``OUTSIDE`` if a part around them speaks against it.
-
-    Parts around marked content have no say in it, only those inside.
+    If the page marks its content, blocks outside have None, and only parts
+    inside the content have a say.
     """
-    within = marked(parts)
-    for part in parts[within:]:
-        header = part.startswith("header") and within > 0
-        if part.split(".")[0] not in CONTENT and (
-                surrounds(part, header) or not header and scores.get(part, 0.0) < -1.0):
-            return OUTSIDE
-    return 1.0
-
-
-def main_text(page: str | None, scores: dict[str, float]) -> str:
+    found = [(block, parts, tags, marked(parts)) for block, parts, tags in blocks(page)]
+    only_marked = any(within for *_, within in found)
+    held, total = Counter(), 0
+    for block, parts, _, within in found:
+        if within or not only_marked:
+            words = block.count(" ") + 1
+            total += words
+            held.update({part: words for part in parts[within:]})
+
+    def has_say(part: Part, within: int) -> bool:
+        tag = element(part)
+        if tag in CONTENT or tag == "header" and within:
+            return False
+        return 2 * held[part] <= total or tag in ASIDE - {"form", "header"}
+
+    return only_marked, [
+        (block, None if only_marked and not within else [part[0] for part in parts[within:] if has_say(part, within)], tags)
+        for block, parts, tags, within in found]
+
+
+def main_text(page: str | None, weights: dict[str, float]) -> str:
     """The blocks of the best region, one a line."""
-    found, kept = list(blocks(page or "")), []
-    only_marked = any(marked(parts) for _, parts, _ in found)
+    kept = []
     best, reach, total, start = 0.0, (0, 0), 0.0, 0
-    for i, (block, parts, tags) in enumerate(found):
-        score = OUTSIDE if only_marked and not marked(parts) else word_score(parts, scores)
+    only_marked, found = telling(page or "")
+    for i, (block, kinds, tags) in enumerate(found):
+        odds = min((weights[k] if k in weights else weight(k) for k in kinds or ()), default=weight(""))
+        score = OUTSIDE if kinds is None else math.tanh((odds + LEAN) / 2)
         kept.append((block, score))
         words = block.count(" ") + 1
-        total -= min(TAG_COST * tags, 0.9 * words if score > 0 else tags)
+        total -= min(TAG_COST * tags, 0.9 * score * words if score > 0 else tags)
         if total <= 0:
             total, start = 0.0, i
         # a part inside the content costs no more than what surrounds it is worth
-        total += score * (words if score > 0 or not marked(parts) else 0)
+        total += score * (words if score > 0 or kinds is None or not only_marked else 0)
         if total > best:
             best, reach = total, (start, i + 1)
     return "\n".join(block for block, score in kept[slice(*reach)] if score > 0)

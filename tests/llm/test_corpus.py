@@ -251,3 +251,14 @@ def test_articles_in_wrappers_they_share_with_menus(spark):
     pages = spark.createDataFrame([(i, "u", page.format(i)) for i in range(100)], "page_id long, url string, html string")
     assert {r["page_id"]: r["text"] for r in html_text.extract_text(pages).collect()} == {
         i: f"Story {i} has a text." for i in range(100)}
+
+
+def test_names_of_wrappers_do_not_drop_the_article():
+    story = "<p>A story of eight words is told here."
+    for wrapper in ("content-sidebar-wrap", "page no-sidebar"):
+        for page in (f"<div class='{wrapper}'><article>{story}</article><ul class=menu><li>Home</ul></div>",
+                     f"<div class='{wrapper}'><div class=text>{story}</div><ul class=menu><li>Home</ul></div>"):
+            assert html_text.main_text(page, {}) == "A story of eight words is told here."
+    # what pages teach counts more than a name
+    page = f"<div class=widget>{story}</div><div class=text><p>Eight other words stand in this other part.</div>"
+    assert html_text.main_text(page, {"div.widget": 3.0, "div.text": -3.0}) == "A story of eight words is told here."
