@@ -15,14 +15,14 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import Counter
+from collections import ChainMap, Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.arrow import map_texts, texts
+from rollcall.llm.arrow import map_texts, staged, texts
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
@@ -131,15 +131,15 @@ def evidence(page: str) -> Iterator[tuple[str, int, bool]]:
             yield kind, words, inside
 
 
-def weight(kind: str, inside: int = 0, outside: int = 0) -> float:
+def weight(part: str, inside: int = 0, outside: int = 0) -> float:
     """Log-odds that words in such a part are main text; its name decides if there is no count."""
-    tag, _, names = kind.partition(".")
+    tag, _, names = part.partition(".")
     surrounds = tag in ASIDE or bool(SURROUNDS.search(names))
     return math.log(inside + PRIOR * (not surrounds) + 1) - math.log(outside + PRIOR * surrounds + 1)
 
 
-def learn(pages: DataFrame, most: int = 5000) -> dict[str, float]:
-    """Weights of the ``most`` commonest kinds of parts, from all pages that mark their content."""
+def learn(pages: DataFrame) -> DataFrame:
+    """``part, inside, outside``: the words of each kind of part, from all pages that mark their content."""
 
     def count(batch: pa.RecordBatch) -> dict | None:
         sides = Counter(), Counter()
@@ -152,9 +152,7 @@ def learn(pages: DataFrame, most: int = 5000) -> dict[str, float]:
             if kinds else None
 
     counts = map_texts(pages.select("html"), count, "part string, inside long, outside long", "html")
-    counts = counts.groupBy("part").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
-    best = counts.orderBy(F.desc(F.col("inside") + F.col("outside")), "part").limit(most).collect()
-    return {r["part"]: weight(*r) for r in best}
+    return counts.groupBy("part").agg(F.sum("inside").alias("inside"), F.sum("outside").alias("outside"))
 
 
 def telling(page: str) -> tuple[bool, list[tuple[str, list[str] | None, int]]]:
@@ -203,14 +201,40 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
     return "\n".join(block for block, score in kept[slice(*reach)] if score > 0)
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
-    """``page_id, url, text, n_chars`` for every page; a null page has no text."""
-    scores = learn(pages)
+def with_rare_parts(pages: DataFrame, counts: DataFrame, common: dict[str, float]) -> DataFrame:
+    """``pages`` with ``rare``: the counts of those of their parts that are not in ``common``."""
+
+    def listed(batch: pa.RecordBatch) -> dict | None:
+        rows = [(key, kind) for key, page in zip(batch.column("_page").to_pylist(), texts(batch, "html"))
+                for kind in {k for _, kinds, _ in telling(page)[1] for k in kinds or ()} - common.keys()]
+        return dict(zip(("_page", "part"), map(list, zip(*rows)))) if rows else None
+
+    # pages with equal text have equal parts, so a hash of the text is key enough
+    keyed = pages.withColumn("_page", F.xxhash64("html"))
+    used = map_texts(keyed.select("_page", "html"), listed, "_page long, part string", "html").distinct()
+    rare = used.join(counts, "part").groupBy("_page").agg(F.collect_list(F.struct("part", "inside", "outside")).alias("rare"))
+    return keyed.join(staged(rare, "rare-parts"), "_page", "left").drop("_page")
+
+
+def extract_text(pages: DataFrame, most: int = 5000) -> DataFrame:
+    """``page_id, url, text, n_chars`` for every page; a null page has no text.
+
+    The ``most`` commonest kinds of parts are known to every task. The others,
+    whose number grows with the pages, are joined to the pages that have them.
+    """
+    pages = pages.select("page_id", "url", "html")
+    counts = staged(learn(pages), "page-parts")
+    best = counts.orderBy(F.desc(F.col("inside") + F.col("outside")), "part").limit(most + 1).collect()
+    common = {r["part"]: weight(*r) for r in best[:most]}
+    if len(best) > most:
+        pages = with_rare_parts(pages, counts, common)
+    else:
+        pages = pages.withColumn("rare", F.lit(None).cast("array<struct<part: string, inside: bigint, outside: bigint>>"))
 
     def run(batch: pa.RecordBatch) -> dict:
-        found = [main_text(page, scores) for page in texts(batch, "html")]
+        found = [main_text(page, ChainMap({r["part"]: weight(**r) for r in rare or ()}, common))
+                 for page, rare in zip(texts(batch, "html"), batch.column("rare").to_pylist())]
         return {"page_id": batch.column("page_id"), "url": batch.column("url"), "text": found,
                 "n_chars": [len(x) for x in found]}
 
-    return map_texts(pages.select("page_id", "url", "html"), run, "page_id long, url string, text string, n_chars long",
-                     "html")
+    return map_texts(pages, run, "page_id long, url string, text string, n_chars long", "html")

@@ -262,3 +262,14 @@ def test_names_of_wrappers_do_not_drop_the_article():
     # what pages teach counts more than a name
     page = f"<div class=widget>{story}</div><div class=text><p>Eight other words stand in this other part.</div>"
     assert html_text.main_text(page, {"div.widget": 3.0, "div.text": -3.0}) == "A story of eight words is told here."
+
+
+def test_rare_parts_keep_their_weights(spark):
+    # each site has its own name for a box that labelled pages show beside the article
+    labelled = "<article><p>Story {0} has a text.</article><div class=box{0}>" + "buy this now " * 30 + "</div>"
+    plain = "<p>Story {0} has another text that is a little longer.</p><div class=box{0}>buy this now</div>"
+    pages = spark.createDataFrame([(i, "u", (labelled if i < 6 else plain).format(i % 6)) for i in range(12)] + [(12, "u", None)],
+                                  "page_id long, url string, html string").coalesce(2)
+    got = {r["page_id"]: r["text"] for r in html_text.extract_text(pages, most=2).collect()}
+    assert got == {i: f"Story {i % 6} has " + ("a text." if i < 6 else "another text that is a little longer.")
+                   for i in range(12)} | {12: ""}
