@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +13,11 @@ from rollcall.llm.decontamination import contamination
 from rollcall.llm.fingerprints import edited_fingerprints
 from rollcall.llm.html_text import extract_text
 from rollcall.llm.line_dedup import without_repeated_lines
+from rollcall.llm.manifest import folded, manifest, proof, row_hash
 from rollcall.llm.near_duplicates import near_duplicates
 from rollcall.llm.packing import pack_documents
+from rollcall.llm.phrases import collocations
+from rollcall.llm.quality import held_out_quality
 from rollcall.llm.repeated_passages import without_repeated_passages
 from rollcall.llm.token_counts import count_tokens
 from rollcall.llm.toxicity import held_out, toxicity
@@ -80,3 +84,27 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def token_counts(spark: SparkSession, root: str) -> DataFrame:
     """Bytes and tokens of each document."""
     return count_tokens(read(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's leaf in the dataset's Merkle tree, its proof, and whether a check finds it unchanged.
+
+    A third of the documents is checked with a text whose capitals are lost.
+    """
+    docs, fields = read(spark, root, "documents"), ["doc_id", "source", "lang", "n_chars", "text"]
+    small = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 3 == 0, row_hash(*fields[:-1], small))
+    rows = manifest(docs, "doc_id", "lang", fields, changed=changed)
+    return rows.select("doc_id", "leaf", "subroot", "root", proof(F.col("path")).alias("proof_sha256"),
+                       folded(F.coalesce("changed", "leaf"), F.col("path")).alias("folded_root")).withColumn(
+        "verified", F.col("folded_root") == F.col("root"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The most telling phrases of each language."""
+    return collocations(read(spark, root, "documents"))
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is of good quality."""
+    return held_out_quality(read(spark, root, "documents"), read(spark, root, "labels"))
