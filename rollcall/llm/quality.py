@@ -142,7 +142,7 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, most_labels: int = 1
                      "good boolean, x binary").collect()
     parts = [np.frombuffer(r["x"], np.float32).reshape(-1, WIDTH) for r in rows]
     good = np.array([r["good"] for r in rows], np.float32)
-    if good.min(initial=1) == good.max(initial=0):
+    if len(set(good.tolist())) < 2:
         return float(good[0]) if len(good) else 0.5
     x = np.concatenate(parts)
     mean, spread = x.mean(axis=0), x.std(axis=0) + 0.01
