@@ -29,8 +29,8 @@ def doc_key(column: str = "doc_id") -> Column:
     return F.coalesce(F.col(column).cast("long"), F.lit(LAST_ID))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in pieces whose ``column`` holds about ``SLICE_BYTES`` at most."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in pieces whose ``column`` holds about ``most`` bytes at most."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -38,7 +38,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
         ends = np.frombuffer(sizes.buffers()[1], np.int64)[sizes.offset:sizes.offset + len(sizes) + 1]
         start = 0
         while start < batch.num_rows:
-            stop = int(np.searchsorted(ends, ends[start] + SLICE_BYTES, "right")) - 1
+            stop = int(np.searchsorted(ends, ends[start] + most, "right")) - 1
             stop = min(max(stop, start + 1), batch.num_rows)
             yield batch.slice(start, stop - start)
             start = stop

@@ -30,8 +30,10 @@ LETTER = ~BREAK & ~np.isin(np.arange(256), [0x20, 0x09])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 VALUES = mixed(LOWER.astype(np.uint64) + np.uint64(1))
 #: Entries of a table before it splits, entries of a task, and bits of the bitmap.
-BURST, HELD, BITS = 1 << 14, 500_000, 1 << 25
+BURST, HELD, BITS = 1 << 14, 200_000, 1 << 25
 WORD = 8
+#: Bytes of text counted at once: little, as a trie keeps the memory between such passing arrays from being given back.
+SLICE = 1 << 19
 COUNTS = "lang string, phrase binary, n long"
 
 
@@ -110,7 +112,7 @@ def phrase_counts(docs: DataFrame, k: int, frequent: Broadcast | None = None) ->
         if len(first) < k:
             return
         ids = Spans(data, VALUES).hash(first, last)
-        piece = np.cumsum(BREAK[data], dtype=np.int64)[first] + row  # grows where a phrase ends
+        piece = np.cumsum(BREAK[data], dtype=np.int32)[first] + row  # grows where a phrase ends
         langs = part.column("lang").dictionary_encode()
         names, lang = langs.dictionary.to_pylist(), langs.indices.to_numpy()[row]
         usable = piece[:len(ids) - k + 1] == piece[k - 1:]
@@ -142,7 +144,7 @@ def phrase_counts(docs: DataFrame, k: int, frequent: Broadcast | None = None) ->
                     phrases, counts = zip(*items)
                     yield pa.RecordBatch.from_pydict({"lang": [name] * len(items), "phrase": phrases, "n": counts})
 
-        for part in slices(batches, "text"):
+        for part in slices(batches, "text", SLICE):
             for name, keys, counts in found(part):
                 tries.setdefault(name, Trie()).add(keys, counts)
             if sum(trie.size for trie in tries.values()) > HELD:
