@@ -95,7 +95,7 @@ def repeated(docs: DataFrame) -> DataFrame:
         "row", "start", "size")
     asked = forms.filter("differ").select("one.*", (F.col("n") == 1).alias("alone"))
     single = staged(windows(docs, asked), "windows")
-    again = single.groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("window")
+    again = staged(single.groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("window"), "again")
     partly = single.filter("alone").join(again, "window").select("row", "start", F.lit(1).alias("size"))
     return copied.unionByName(partly).groupBy("row").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
 
