@@ -24,9 +24,15 @@ from pyspark.sql import functions as F
 
 from rollcall.llm.arrow import map_texts, staged, texts
 
+#: Comments, elements without text, and tags. Quotes count only after an equals sign, and what isn't closed runs to
+#: the end of the page, as in browsers; no character is looked at again, so the time is linear.
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+    r"<!--.*?(?:-->|\Z)"
+    r"|<(script|style|noscript|template|svg|iframe|textarea|title)\b[^>]*+(?:\Z|>.*?(?:</\1\s*>|\Z))"
+    r"|<[!?][^>]*+(?:>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*+)(?:>|\Z)", re.S | re.I)
+#: Parts nested deeper are not told apart; browsers have such a limit too.
+DEEPEST = 512
 NAME = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 CONTENT = {"article", "main"}
 #: Elements that never are main text.
@@ -62,7 +68,7 @@ def parts_of(tag: str, attributes: str) -> str | None:
 def blocks(page: str) -> Iterator[tuple[str, tuple[Part, ...], int]]:
     """Each block of text with the parts around it, outermost first, and the tags since the last one."""
     open_parts: list[tuple[str, str | None, int]] = []
-    pieces, tags, at = [], 0, 0
+    pieces, tags, at, deeper = [], 0, 0, 0
 
     def text() -> str:
         return " ".join(html.unescape("".join(pieces)).split())
@@ -85,8 +91,14 @@ def blocks(page: str) -> Iterator[tuple[str, tuple[Part, ...], int]]:
         if tag not in PARTS:
             continue
         if not found[2]:
-            if not found[4].endswith("/"):
+            if found[4].endswith("/"):
+                continue
+            if len(open_parts) < DEEPEST:
                 open_parts.append((tag, parts_of(tag, found[4]), at))
+            else:
+                deeper += 1
+        elif deeper:
+            deeper -= 1
         elif any(tag == name for name, _, _ in open_parts):
             while open_parts.pop()[0] != tag:
                 pass

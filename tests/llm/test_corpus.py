@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -273,3 +274,13 @@ def test_rare_parts_keep_their_weights(spark):
     got = {r["page_id"]: r["text"] for r in html_text.extract_text(pages, most=2).collect()}
     assert got == {i: f"Story {i % 6} has " + ("a text." if i < 6 else "another text that is a little longer.")
                    for i in range(12)} | {12: ""}
+
+
+def test_tags_that_are_not_closed_or_quoted_well():
+    text = lambda page: html_text.main_text(page, {})
+    assert text('<p title="5" tall">A story.<p class=\'a>b\' x="c>d">More of it.') == "A story.\nMore of it."
+    assert text("<p>A story.<p title='it") == text("<p>A story.<!-- no end") == text("<p>A story.<script x") == "A story."
+    start = time.process_time()
+    for part in ("<a ", "<script ", "<!", '<p title="', "<div>x", "<div class = ", "</div ", "<!-- "):
+        text("<p>A story." + part * (200_000 // len(part)))
+    assert time.process_time() - start < 60
