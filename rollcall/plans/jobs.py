@@ -325,9 +325,7 @@ def repeat_checkin_flag(spark: SparkSession, root: str) -> DataFrame:
 
 def seal_event_log(spark: SparkSession, events: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
     """Write the sealed copy of a log (events plus chain columns) and its chain heads."""
-    chains = audit.hash_chain_build(events)
-    sealed = events.join(chains.drop("school_id", "date"), "id")
-    eventlog.write_partitioned(sealed, eventlog.child(path, "sealed"))
+    eventlog.write_partitioned(audit.hash_chain_build(events), eventlog.child(path, "sealed"))
     sealed = spark.read.parquet(eventlog.child(path, "sealed"))
     audit.chain_heads(sealed).write.parquet(eventlog.child(path, "heads"))
     return sealed, spark.read.parquet(eventlog.child(path, "heads"))

@@ -117,6 +117,7 @@ def read_derived(spark: SparkSession, path: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- repeat-scan flags with state
+DAY_S = 86400
 FLAG_OUT = T.StructType([
     T.StructField("request_id", T.LongType()), T.StructField("person_id", T.StringType()),
     T.StructField("person_type", T.StringType()), T.StructField("method", T.StringType()),
@@ -129,9 +130,10 @@ FLAG_STATE = T.StructType([
 def _repeat_flag_state(window_s: int):
     """The per-key state function: re-flag the history merged with the new scans.
 
-    State holds the times of all scans of one person and method, so a scan may
-    come however late: it re-decides its successor, which is emitted again with
-    its new flag, and redelivered scans are known.
+    State holds the times of all scans of one person and method on one day, so a
+    scan may come however late: it re-decides its successor, which is emitted
+    again with its new flag, and redelivered scans are known. Scans of the day
+    before, which the first ones of the day may repeat, are never emitted here.
     """
 
     def update(key, pdfs, state):
@@ -150,7 +152,7 @@ def _repeat_flag_state(window_s: int):
         allr = allr.sort_values(["t", "request_id"], kind="mergesort").reset_index(drop=True)
         gap = allr["t"].diff()
         fresh = (gap < window_s).fillna(False)
-        emit = (~allr["old"]) | (fresh != allr["flag"])
+        emit = ((~allr["old"]) | (fresh != allr["flag"])) & (allr["t"] >= key[3] * DAY_S)
         allr["flag"] = fresh.astype(bool)
         out = allr[emit]
         state.update((allr["t"].tolist(), allr["request_id"].tolist(), allr["flag"].tolist()))
@@ -162,13 +164,21 @@ def _repeat_flag_state(window_s: int):
 
 def stream_duplicate_flag(spark: SparkSession, device_dir: str, dims_root: str, out_path: str,
                           checkpoint: str, files_per_batch: int = 1) -> None:
-    """Flag repeat scans continuously; each emitted row supersedes earlier ones of its request."""
+    """Flag repeat scans continuously; each emitted row supersedes earlier ones of its request.
+
+    State is kept per person, method and day, so a batch reads and writes only
+    the days it has scans of. A scan in the last seconds of a day also goes to
+    the next day, as a possible predecessor.
+    """
     t = Tables(spark, dims_root)
     stream = log_stream(spark, device_dir, "device_requests", files_per_batch)
     pre = checkin.device_prechecks(stream, t.devices, t.credentials, dedupe=False)
     scans = pre.filter(F.col("status").isNull()).select(
         "request_id", "person_id", "person_type", "method", epoch_seconds_of_wall_clock("recorded_at").alias("t"))
-    flags = scans.groupBy("person_id", "person_type", "method").applyInPandasWithState(
+    days = F.array_distinct(F.transform(F.array(F.lit(0), F.lit(checkin.DUPLICATE_WINDOW_S)),
+                                        lambda later: F.floor((F.col("t") + later) / DAY_S)))
+    scans = scans.withColumn("day", F.explode(days))
+    flags = scans.groupBy("person_id", "person_type", "method", "day").applyInPandasWithState(
         _repeat_flag_state(checkin.DUPLICATE_WINDOW_S), FLAG_OUT, FLAG_STATE, "append",
         GroupStateTimeout.NoTimeout)
 
@@ -271,7 +281,3 @@ def current_outages(spark: SparkSession, out_path: str) -> DataFrame:
     return g.select("device_id", F.timestamp_add("SECOND", F.col("gap_start"), epoch_ntz()).alias("gap_start"),
                     F.timestamp_add("SECOND", F.col("r.gap_end"), epoch_ntz()).alias("gap_end"),
                     (F.col("r.gap_end") - F.col("gap_start")).cast("bigint").alias("gap_s"))
-
-
-def log_exists(spark: SparkSession, path: str) -> bool:
-    return eventlog.table_exists(spark, path)

@@ -37,9 +37,17 @@ def test_outages_dont_depend_on_how_late_beats_are():
 
 
 def test_repeat_flags_survive_late_and_redelivered_scans():
-    state, flags, update = State(), {}, streams._repeat_flag_state(5)
-    for batch in ([(1, 0), (2, 3)], [(3, 40 * DAY)], [(2, 3), (4, 40 * DAY - 2)], [(5, 1)]):
-        frame = pd.DataFrame(batch, columns=["request_id", "t"])
-        for out in update(("p", "student", "rfid"), [frame], state):
-            flags |= dict(zip(out["request_id"], out["flagged"]))
-    assert flags == {1: False, 5: True, 2: True, 4: False, 3: True}
+    states, flags, update = {}, {}, streams._repeat_flag_state(5)
+    batches = ([(1, 10), (2, 13)], [(3, 40 * DAY)], [(2, 13), (4, 40 * DAY - 2)], [(5, 11)], [(6, 41 * DAY + 1)],
+               [(7, 41 * DAY - 4), (8, 41 * DAY - 5)])
+    for batch in batches:
+        days = {}
+        for request, t in batch:
+            for day in {t // DAY, (t + 5) // DAY}:
+                days.setdefault(day, []).append((request, t))
+        for day, rows in days.items():
+            frame = pd.DataFrame(rows, columns=["request_id", "t"])
+            for out in update(("p", "student", "rfid", day), [frame], states.setdefault(day, State())):
+                flags |= dict(zip(out["request_id"], out["flagged"]))
+    assert flags == {1: False, 5: True, 2: True, 4: False, 3: True, 8: False, 7: True, 6: False}
+    assert set(states) == {0, 39, 40, 41}
