@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rollcall.functions.columns import blank, sha256_hex, wall_clock
+from rollcall.functions.columns import blank, hms_of, sha256_hex, wall_clock
 from rollcall.operators.checkin import claims_reason
+from rollcall.operators.rollup import DAILY_CUTOFF, DAILY_KEY, is_late, source_id
 from rollcall.sources.schemas import DEVICE_METHODS
 
 ENROLLMENT_COLUMNS = ["request_id", "verdict", "school_id", "person_id", "person_type", "method",
@@ -57,6 +58,31 @@ def enrolled_credentials(verdicts: DataFrame) -> DataFrame:
         wall_clock("received_at").alias("enrolled_at"), F.lit(None).cast("timestamp_ntz").alias("revoked_at"))
 
 
+def late_enrollment_recovery(verdicts: DataFrame, enrollments: DataFrame, events: DataFrame, daily: DataFrame) -> DataFrame:
+    """Daily rows of people whose card was scanned before it was enrolled, with and without those scans.
+
+    ``verdicts`` are those of device requests, ``daily`` has absences filled in.
+    One row per person and day with a ``recovered`` scan: the old and new
+    status, first check-in and last check-out.
+    """
+    card = ["school_id", "method", "credential_hash"]
+    owners = enrollments.filter(F.col("verdict") == "enrolled").select(*card, "person_id", "person_type")
+    missed = verdicts.filter(F.col("reason") == "credential_not_found").select(*card, "event_type", "recorded_at")
+    found = missed.join(owners, card).withColumn("date", F.to_date("recorded_at"))
+    days = found.select(*DAILY_KEY).distinct()
+    logged = events.join(days, DAILY_KEY, "left_semi")
+    both = found.select(*DAILY_KEY, "event_type", "recorded_at", F.lit(1).alias("_n")).unionByName(
+        logged.select(*DAILY_KEY, "event_type", "recorded_at", F.lit(0).alias("_n")))
+    at = lambda kind: F.when(F.col("event_type") == kind, F.col("recorded_at"))
+    new = both.groupBy(*DAILY_KEY).agg(F.sum("_n").alias("recovered"), hms_of(F.min(at("check_in"))).alias("new_first_check_in"),
+                                       hms_of(F.max(at("check_out"))).alias("new_last_check_out"))
+    old = daily.select(*DAILY_KEY, *[F.col(c).alias(f"old_{c}") for c in ("status", "first_check_in", "last_check_out")])
+    status = F.when(is_late("new_first_check_in", F.lit(DAILY_CUTOFF)), "Terlambat").otherwise("Hadir")
+    return new.join(old, DAILY_KEY, "left").select(
+        source_id(DAILY_KEY).alias("source_id"), "recovered", "old_status", status.alias("new_status"), "old_first_check_in",
+        "new_first_check_in", "old_last_check_out", "new_last_check_out")
+
+
 def face_template_enroll(embeddings: DataFrame, credentials: DataFrame, key: str) -> DataFrame:
     """Encrypted face templates for active face credentials.
 

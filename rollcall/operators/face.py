@@ -12,6 +12,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.functions.columns import epoch_ntz
+
 BLOCK = 4096
 GROUP = ["school_id", "model_version", "_size"]
 
@@ -143,3 +145,29 @@ def face_template_erasure(templates: DataFrame, credentials: DataFrame, people:
     reason = (F.when(F.col("_known").isNull(), "credential_missing").when(F.col("_revoked"), "credential_revoked")
               .when(F.col("_active").isNull(), "person_missing").when(~F.col("_active"), "person_inactive"))
     return judged.select("template_id", "credential_id", "person_id", "person_type", reason.alias("reason"))
+
+
+def face_model_migration(templates: DataFrame, credentials: DataFrame, people: DataFrame, model: str) -> DataFrame:
+    """For each active face credential of an active person what remains of it under the new ``model``.
+
+    Templates of the new model with an embedding can be carried over; the best
+    one has the highest quality, then the latest date, then the smallest id. A
+    person without any at their school must be enrolled again.
+    """
+    known = people.filter("is_active").select("person_id", "person_type").distinct()
+    held = credentials.filter(F.col("is_active") & (F.col("method") == "face")).join(
+        known, ["person_id", "person_type"], "left_semi").select(
+        F.col("id").alias("credential_id"), "school_id", "person_id", "person_type")
+    new = F.col("model_version") == model
+    usable = new & F.col("embedding").isNotNull()
+    age = -F.timestamp_diff("MICROSECOND", epoch_ntz(), F.col("created_at"))
+    rank = F.struct(F.col("quality_score").isNull(), -F.col("quality_score"), F.col("created_at").isNull(), age, "id")
+    counts = templates.groupBy("credential_id").agg(
+        F.count_if(~new).alias("old_templates"), F.count_if(usable).alias("new_templates"),
+        F.min_by("id", F.when(usable, rank)).alias("best_template_id"))
+    rows = held.join(counts, "credential_id", "left").fillna(0, ["old_templates", "new_templates"])
+    person = ["school_id", "person_id", "person_type"]
+    ready = rows.filter("new_templates > 0").select(*person).distinct().withColumn("_ready", F.lit(True))
+    return rows.join(ready, person, "left").select(
+        "credential_id", *person, "old_templates", "new_templates", "best_template_id",
+        F.col("_ready").isNull().alias("must_enroll"))

@@ -25,12 +25,13 @@ def qr_token_redeem(scans: DataFrame, tokens: DataFrame) -> DataFrame:
     s = scans.select("request_id", "device_id", F.col("credential_value").alias("token"), "recorded_at")
     j = s.join(tok, ["device_id", "token"])
     inside = (F.col("recorded_at") >= F.col("valid_from")) & (F.col("recorded_at") <= F.col("valid_until"))
-    w = Window.partitionBy("token_id").orderBy("recorded_at", "request_id")
-    j = j.withColumn("_use", F.when(inside, F.count(F.when(inside, 1)).over(
-        w.rowsBetween(Window.unboundedPreceding, 0))))
+    # an aggregate, so that a token presented very often doesn't meet in one task
+    first = j.filter(inside).groupBy("token_id").agg(F.min(F.struct("recorded_at", "request_id")).alias("_first"))
+    j = j.join(first, "token_id", "left")
     verdict = (F.when(F.col("recorded_at") < F.col("valid_from"), F.lit("not_yet_valid"))
                .when(F.col("recorded_at") > F.col("valid_until"), F.lit("expired"))
-               .when(F.col("used_at").isNotNull() | (F.col("_use") > 1), F.lit("replayed"))
+               .when(F.col("used_at").isNotNull() | (F.col("request_id") != F.col("_first.request_id")),
+                     F.lit("replayed"))
                .otherwise(F.lit("redeemed")))
     return j.select("request_id", "token_id", "device_id", "recorded_at", verdict.alias("verdict"))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.sources.schemas import (CORRECTION_STATUSES, DEVICE_TYPES, EVENT_METHODS,
@@ -58,8 +58,8 @@ CHECKED_TABLES = ["schools_ref", "people_ref", "schedules_ref", "school_networks
                   "credentials", "qr_tokens", "attendance_correction_log"]
 
 
-def constraint_violations(df: DataFrame, table: str) -> DataFrame:
-    """One row per (row, column, rule) broken in one table, found in a single pass."""
+def broken_rules(table: str) -> Column:
+    """The rules that a row of ``table`` breaks, as an array of ``column_name, rule``."""
     checks = []
     for c in SCHEMAS[table].fieldNames():
         if c not in NULLABLE.get(table, []):
@@ -73,11 +73,15 @@ def constraint_violations(df: DataFrame, table: str) -> DataFrame:
     for (t, c), n in MAX_LENGTH.items():
         if t == table:
             checks.append((c, "length", F.length(c) > n))
-    broken = F.array_compact(F.array(*[
+    return F.array_compact(F.array(*[
         F.when(F.coalesce(cond, F.lit(False)), F.struct(F.lit(c).alias("column_name"), F.lit(r).alias("rule")))
         for c, r, cond in checks]))
+
+
+def constraint_violations(df: DataFrame, table: str) -> DataFrame:
+    """One row per (row, column, rule) broken in one table, found in a single pass."""
     first = SCHEMAS[table].fieldNames()[0]
-    return (df.select(F.col(first).cast("string").alias("row_key"), F.explode(broken).alias("v"))
+    return (df.select(F.col(first).cast("string").alias("row_key"), F.explode(broken_rules(table)).alias("v"))
             .select(F.lit(table).alias("table_name"), "row_key", "v.column_name", "v.rule"))
 
 
@@ -112,30 +116,50 @@ def unique_key_check(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _orphans(child: DataFrame, table: str, first: str, cols: list[str], parent: DataFrame,
-             parent_cols: list[str]) -> DataFrame:
-    c = child.dropna(subset=cols)
-    p = parent.select(*[F.col(pc).alias(cc) for pc, cc in zip(parent_cols, cols)]).distinct()
-    return c.join(p, cols, "left_anti").select(
-        F.lit(table).alias("table_name"), F.col(first).cast("string").alias("row_key"),
-        F.lit(",".join(cols)).alias("ref"),
-        F.concat_ws("|", *[F.col(x).cast("string") for x in cols]).alias("ref_value"))
+#: Declared references of each table: its columns, the table they point at and the columns there.
+REFERENCES = {
+    **{t: [(["school_id"], "schools_ref", ["school_id"])]
+       for t in ("people_ref", "schedules_ref", "school_networks", "devices", "attendance_daily")},
+    "credentials": [(["school_id"], "schools_ref", ["school_id"]),
+                    (["person_id", "person_type"], "people_ref", ["person_id", "person_type"])],
+    "qr_tokens": [(["device_id"], "devices", ["id"]), (["used_by_event_id"], "attendance_events", ["id"])],
+    "attendance_events": [(["school_id"], "schools_ref", ["school_id"]), (["device_id"], "devices", ["id"]),
+                          (["schedule_id"], "schedules_ref", ["schedule_id"])],
+    "attendance_period": [(["school_id"], "schools_ref", ["school_id"]),
+                          (["schedule_id"], "schedules_ref", ["schedule_id"])],
+}
+
+
+def with_broken_references(rows: DataFrame, table: str, tables: dict[str, DataFrame], out: str = "_broken") -> DataFrame:
+    """``rows`` of ``table`` with the references that point at nothing in ``tables``, found in one pass over ``rows``.
+
+    The array ``out`` has ``ref`` and ``ref_value``. References with a null in them pass.
+    """
+    columns, found = rows.columns, []
+    for i, (cols, parent, parent_cols) in enumerate(REFERENCES.get(table, [])):
+        names = [f"_{i}_{c}" for c in cols]
+        known = tables[parent].select(*[F.col(p).alias(n) for p, n in zip(parent_cols, names)])
+        if parent == "attendance_events":  # the large table is reduced to the ids asked for, where it lies
+            known = known.join(rows.select(*[F.col(c).alias(n) for c, n in zip(cols, names)]).distinct(), names, "left_semi")
+        known = known.distinct().withColumn(f"_{i}", F.lit(True))
+        rows = rows.join(known, reduce(Column.__and__, [F.col(c) == F.col(n) for c, n in zip(cols, names)]), "left")
+        asked = reduce(Column.__and__, [F.col(c).isNotNull() for c in cols])
+        found.append(F.when(asked & F.col(f"_{i}").isNull(), F.struct(
+            F.lit(",".join(cols)).alias("ref"), F.concat_ws("|", *[F.col(c).cast("string") for c in cols]).alias("ref_value"))))
+    none = F.array().cast("array<struct<ref: string, ref_value: string>>")
+    return rows.select(*columns, (F.array_compact(F.array(*found)) if found else none).alias(out))
 
 
 def foreign_key_check(tables: dict[str, DataFrame], events: DataFrame) -> DataFrame:
     """Rows whose declared reference points at nothing; references with a null pass."""
-    schools = tables["schools_ref"]
-    parts = [_orphans(tables[t], t, SCHEMAS[t].fieldNames()[0], ["school_id"], schools, ["school_id"])
-             for t in ["people_ref", "schedules_ref", "school_networks", "devices", "credentials"]]
-    parts += [
-        _orphans(events, "attendance_events", "id", ["school_id"], schools, ["school_id"]),
-        _orphans(tables["credentials"], "credentials", "id", ["person_id", "person_type"],
-                 tables["people_ref"], ["person_id", "person_type"]),
-        _orphans(tables["qr_tokens"], "qr_tokens", "id", ["device_id"], tables["devices"], ["id"]),
-        _orphans(tables["qr_tokens"], "qr_tokens", "id", ["used_by_event_id"], events, ["id"]),
-        _orphans(events, "attendance_events", "id", ["device_id"], tables["devices"], ["id"]),
-        _orphans(events, "attendance_events", "id", ["schedule_id"], tables["schedules_ref"], ["schedule_id"]),
-    ]
+    tables = tables | {"attendance_events": events}
+    parts = []
+    for table in [t for t in REFERENCES if t in tables]:
+        columns = {c for cols, _, _ in REFERENCES[table] for c in cols}
+        key = F.col(tables[table].columns[0]).cast("string").alias("row_key")
+        rows = with_broken_references(tables[table].select(key, *sorted(columns)), table, tables)
+        parts.append(rows.select(F.lit(table).alias("table_name"), "row_key", F.explode("_broken").alias("b")).select(
+            "table_name", "row_key", "b.*"))
     return reduce(DataFrame.unionByName, parts).distinct()
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators import audit, checkin, enrollment, face, fraud, keys, quality, reports, rollup, schedule
+from rollcall.operators import audit, checkin, enrollment, face, fraud, keys, loading, quality, reports, rollup, schedule
 from rollcall.operators import corrections as corr
 from rollcall.operators import devices as dev
 from rollcall.operators.corrections import correction_audit, correction_patches
@@ -83,7 +83,7 @@ def daily_status_lookup(spark: SparkSession, root: str) -> DataFrame:
 def correction_apply(spark: SparkSession, root: str) -> DataFrame:
     """Corrected rows that at least one approved correction changed; the audit is written beside."""
     t = Tables(spark, root)
-    ev = base.event_log(spark, root)
+    ev = eventlog.staged(spark, base.event_log(spark, root), new_run_dir(spark, "events"))
     lt = base.late(spark, root, ev)
     daily = base.filled_daily(spark, root, ev)
     period = lt.filter(F.col("source_table") == "attendance_period")
@@ -213,6 +213,24 @@ def credential_enrollment(spark: SparkSession, root: str) -> DataFrame:
     return verdicts.select(*enrollment.ENROLLMENT_COLUMNS)
 
 
+def late_enrollment_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Credit scans of cards enrolled later; the correction log with the changed days as requests is written beside."""
+    t = Tables(spark, root)
+    out = new_run_dir(spark, "late_enrollments")
+    verdicts = eventlog.staged(spark, base.device_verdicts(spark, root), eventlog.child(out, "verdicts"))
+    ev = eventlog.staged(spark, checkin.event_union(verdicts, base.teacher_verdicts(spark, root)).select(*EVENT_LOG_COLUMNS),
+                         eventlog.child(out, "events"))
+    found = eventlog.staged(spark, enrollment.late_enrollment_recovery(
+        verdicts, _enrollment_verdicts(spark, root), ev, base.filled_daily(spark, root, ev)), eventlog.child(out, "recovered"))
+    log, sides = t.attendance_correction_log, [F.struct(*[f"{side}_{f}" for f in corr.FIELDS]) for side in ("old", "new")]
+    same = F.to_json(sides[0].cast("struct<a: string, b: string, c: string>")).eqNullSafe(
+        F.to_json(sides[1].cast("struct<a: string, b: string, c: string>")))
+    log.unionByName(corr.new_requests(found.filter(~same), log, "late-enrollments", "card was enrolled later", EXPORT_AS_OF,
+                                      corr.FIELDS)).write.parquet(eventlog.child(out, "attendance_correction_log.parquet"))
+    return found.drop("old_last_check_out").select(
+        "source_id", "recovered", "old_status", "new_status", "old_first_check_in", "new_first_check_in", "new_last_check_out")
+
+
 def enrollment_outcomes(spark: SparkSession, root: str) -> DataFrame:
     from rollcall.functions.columns import wall_clock
     v = _enrollment_verdicts(spark, root).withColumn("date", F.to_date(wall_clock("received_at")))
@@ -221,6 +239,7 @@ def enrollment_outcomes(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- faces
 ERASURE_AS_OF = "2026-10-05 00:00:00"
+NEW_FACE_MODEL = "face-v2"
 
 
 def _templates(t: Tables) -> DataFrame:
@@ -257,6 +276,12 @@ def face_template_erasure(spark: SparkSession, root: str) -> DataFrame:
     return gone
 
 
+def face_model_migration(spark: SparkSession, root: str) -> DataFrame:
+    """Templates to carry over to the new face model, and who must be enrolled again."""
+    t = Tables(spark, root)
+    return face.face_model_migration(_templates(t), t.credentials, t.people_ref, NEW_FACE_MODEL)
+
+
 def full_event_log(spark: SparkSession, root: str) -> DataFrame:
     """Build the log of every recognised scan, faces included, and of scans that match nobody."""
     t = Tables(spark, root)
@@ -284,13 +309,42 @@ def unique_key_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def foreign_key_check(spark: SparkSession, root: str) -> DataFrame:
-    return quality.foreign_key_check(_cached_tables(spark, root), base.event_log(spark, root))
+    ev = eventlog.staged(spark, base.event_log(spark, root).select("id", "school_id", "device_id", "schedule_id"),
+                         new_run_dir(spark, "events"))
+    return quality.foreign_key_check(_cached_tables(spark, root), ev)
+
+
+def load_tables(spark: SparkSession, tables: dict[str, DataFrame], out: str, as_of: str) -> DataFrame:
+    """Write ``tables`` as the database declares them, and the rows it would refuse to a quarantine beside.
+
+    Returns the refused rows' keys and reasons. Loading the same tables into
+    ``out`` again writes the same files' content again.
+    """
+    verdicts, loaded = {}, {}
+    run = new_run_dir(spark, "judged")
+    for name in [n for n in loading.LOAD_ORDER if n in tables]:
+        verdicts[name] = eventlog.staged(spark, loading.judged(tables[name], name, loaded), eventlog.child(run, name))
+        good = verdicts[name].filter("refusal is null")
+        loaded[name] = eventlog.staged(spark, loading.declared(good, name, as_of), eventlog.child(out, f"{name}.parquet"))
+        verdicts[name].filter("refusal is not null").write.mode("overwrite").parquet(
+            eventlog.child(eventlog.child(out, "quarantine"), f"{name}.parquet"))
+    return loading.refused(verdicts)
+
+
+def schema_load(spark: SparkSession, root: str) -> DataFrame:
+    """Load the cached tables, the event log and the rollups; return the rows that were refused."""
+    out = new_run_dir(spark, "schema")
+    ev = eventlog.staged(spark, base.event_log(spark, root, with_payload=True), new_run_dir(spark, "events"))
+    return load_tables(spark, _cached_tables(spark, root) | {
+        "attendance_events": ev, "attendance_daily": base.daily(spark, root, ev),
+        "attendance_period": base.period(spark, root, ev)}, out, EXPORT_AS_OF)
 
 
 def delete_cascade(spark: SparkSession, root: str) -> DataFrame:
     """Write the surviving tables, then report per table what was removed, detached and kept."""
-    fates = quality.delete_cascade(_cached_tables(spark, root), base.event_log(spark, root, with_payload=True))
     out = new_run_dir(spark, "after_delete")
+    ev = eventlog.staged(spark, base.event_log(spark, root, with_payload=True), eventlog.child(out, "events_before"))
+    fates = quality.delete_cascade(_cached_tables(spark, root), ev)
     for name, (kept, _) in fates.items():
         kept.write.mode("overwrite").parquet(eventlog.child(out, f"{name}.parquet"))
     return quality.cascade_counts(fates)

@@ -13,6 +13,25 @@ SELECT method, credential_hash, count(*) AS holders, count(DISTINCT school_id) A
 FROM holders GROUP BY method, credential_hash HAVING count(*) > 1
 """
 
+FACE_MODEL_MIGRATION_SQL = """
+WITH held AS (
+  SELECT id AS credential_id, school_id, person_id, person_type FROM credentials
+  WHERE is_active AND method = 'face' AND (person_id, person_type) IN (
+    SELECT (person_id, person_type) FROM people_ref WHERE is_active)),
+t AS (SELECT *, model_version = 'face-v2' AND embedding IS NOT NULL AS usable FROM face_vectors
+      WHERE credential_id IS NOT NULL),
+best AS (
+  SELECT credential_id, id, row_number() OVER (
+    PARTITION BY credential_id ORDER BY quality_score DESC NULLS LAST, created_at DESC NULLS LAST, id) AS place
+  FROM t WHERE usable),
+c AS (SELECT h.*, count(*) FILTER (WHERE model_version <> 'face-v2') AS old_templates,
+             count(*) FILTER (WHERE usable) AS new_templates
+      FROM held h LEFT JOIN t USING (credential_id) GROUP BY ALL)
+SELECT c.*, b.id AS best_template_id,
+       sum(new_templates) OVER (PARTITION BY school_id, person_id, person_type) = 0 AS must_enroll
+FROM c LEFT JOIN best b ON b.credential_id = c.credential_id AND b.place = 1
+"""
+
 CREDENTIAL_HYGIENE_SQL = """
 WITH p AS (
   SELECT person_id, person_type, bool_or(is_active) AS p_active, min(school_id) AS p_school
@@ -76,6 +95,7 @@ FROM c GROUP BY school_id, source_table, status
 """
 
 ORACLE_SQL = {
+    "face_model_migration": FACE_MODEL_MIGRATION_SQL,
     "shared_credential_hashes": SHARED_CREDENTIAL_HASHES_SQL,
     "credential_hygiene": CREDENTIAL_HYGIENE_SQL,
     "credential_coverage": CREDENTIAL_COVERAGE_SQL,

@@ -101,6 +101,32 @@ EVENT_LOG = _struct(
     ("is_valid", B, True), ("flagged_reason", S, True), ("raw_payload", S, True),
     ("recorded_at", NTZ, True), ("date", D, True))
 
+_ROLLUP = [("person_id", S, False), ("person_type", S, False), ("date", D, False), ("first_check_in", S, True),
+           ("last_check_out", S, True), ("status", S, False), ("primary_method", S, True), ("total_events", I, False),
+           ("has_anomaly", B, False), ("updated_at", NTZ, False)]
+
+# The tables that the engine fills, as the database declares them.
+FILLED_TABLES: dict[str, T.StructType] = {
+    "attendance_events": _struct(
+        ("id", L, False), ("school_id", S, False), ("device_id", S, True), ("schedule_id", S, True), ("person_id", S, True),
+        ("person_type", S, True), ("method", S, False), ("event_type", S, False), ("confidence_score", T.DecimalType(5, 2), True),
+        ("is_valid", B, False), ("flagged_reason", S, True), ("raw_payload", S, True), ("recorded_at", NTZ, False)),
+    "attendance_daily": _struct(("id", S, False), ("school_id", S, False), *_ROLLUP),
+    "attendance_period": _struct(("id", S, False), ("school_id", S, False), ("schedule_id", S, False), *_ROLLUP),
+    "sync_log": _struct(
+        ("id", L, False), ("source_table", S, False), ("source_id", S, False), ("target_table", S, False),
+        ("status", S, False), ("error_message", S, True), ("attempted_at", NTZ, True), ("synced_at", NTZ, True),
+        ("created_at", NTZ, False)),
+}
+
+# What a column holds if a row doesn't name it, where that isn't null.
+DEFAULTS = {"geofence_radius_meters": 150, "is_active": True, "is_dynamic": False, "requires_local_verifier": False,
+            "is_valid": True, "total_events": 0, "has_anomaly": False, "algorithm": "ed25519"}
+STATUS_DEFAULTS = {"attendance_daily": "Hadir", "attendance_period": "Hadir", "sync_log": "pending",
+                   "attendance_correction_log": "pending"}
+# Columns that default to the time at which a row is written, in tables where they can't be null.
+TIME_DEFAULTS = ["synced_at", "created_at", "updated_at", "enrolled_at", "registered_at", "recorded_at", "issued_at"]
+
 # The log with face scans and scans of nobody known, which carry a confidence score.
 FULL_EVENT_LOG = T.StructType([*EVENT_LOG.fields, T.StructField("confidence_score", T.DoubleType())])
 

@@ -10,7 +10,7 @@ from rollcall.plans import jobs
 from rollcall.plans.oracle import ORACLE_SQL
 
 TABLES = ["schools_ref", "people_ref", "schedules_ref", "school_networks", "devices", "credentials",
-          "attendance_correction_log", "device_heartbeats"]
+          "attendance_correction_log", "device_heartbeats", "face_vectors"]
 
 
 def norm(v):
