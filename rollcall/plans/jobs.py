@@ -504,7 +504,7 @@ ANSWERS_AS_OF = "2026-10-06 00:00:00"
 def export_candidates(spark: SparkSession, root: str) -> DataFrame:
     """Corrected daily and lesson rows, routed to their target tables."""
     from rollcall.operators import export
-    ev = base.event_log(spark, root)
+    ev = eventlog.staged(spark, base.event_log(spark, root), new_run_dir(spark, "events"))
     return export.route(export.export_rows(base.corrected_daily(spark, root, ev),
                                            base.corrected_period(spark, root, ev)))
 
@@ -512,26 +512,43 @@ def export_candidates(spark: SparkSession, root: str) -> DataFrame:
 def run_export(spark: SparkSession, rows: DataFrame, out_dir: str, as_of: str = EXPORT_AS_OF) -> DataFrame:
     """Export the pending rows: write them per target table and date, log them as pending.
 
-    Returns the rows exported by this run; a second run without changes
-    finds nothing pending.
+    A row exported again replaces its earlier version. Dates whose checksum is
+    that of the last run are not compared row by row. Returns the rows exported
+    by this run; a second run without changes finds nothing pending. A run that
+    dies is made good by the next one.
     """
     from rollcall.operators import export
-    log_path = eventlog.child(out_dir, "sync_log")
-    log = spark.read.parquet(log_path) if eventlog.table_exists(spark, log_path) else None
-    pending = eventlog.staged(spark, export.sync_pending(rows, log),
-                              new_run_dir(spark, "export-batch"))
+    at = {name: eventlog.child(out_dir, name) for name in ("sync_log", "exported", "checksums")}
+    run = new_run_dir(spark, "export-batch")
+    rows = eventlog.staged(spark, rows, eventlog.child(run, "rows"))
+    log = spark.read.parquet(at["sync_log"]) if eventlog.table_exists(spark, at["sync_log"]) else None
+    asked = rows
+    if log is not None and eventlog.table_exists(spark, eventlog.child(at["checksums"], "_SUCCESS")):
+        asked = eventlog.staged(spark, export.worth_comparing(rows, spark.read.parquet(at["checksums"]), log),
+                                eventlog.child(run, "asked"))
+        if asked.isEmpty():
+            return asked
+    pending = eventlog.staged(spark, export.sync_pending(asked, log), eventlog.child(run, "pending"))
     routed = pending.filter(F.col("target_table").isNotNull())
-    (routed.write.mode("append").partitionBy("target_table", "date")
-     .parquet(eventlog.child(out_dir, "exported")))
-    export.sync_records(routed, as_of).write.mode("append").parquet(log_path)
+    current = routed
+    if eventlog.table_exists(spark, at["exported"]):
+        touched = routed.select("target_table", "date").distinct()
+        others = spark.read.schema(routed.schema).parquet(at["exported"]).join(
+            touched, ["target_table", "date"], "left_semi").join(routed, ["source_table", "source_id"], "left_anti")
+        current = eventlog.staged(spark, routed.unionByName(others), eventlog.child(run, "current"))
+    (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("target_table", "date")
+     .parquet(at["exported"]))
+    export.sync_records(routed, as_of).write.mode("append").partitionBy("status").parquet(at["sync_log"])
+    export.date_checksums(rows).write.mode("overwrite").parquet(at["checksums"])
     return pending
 
 
 def sync_export(spark: SparkSession, root: str) -> DataFrame:
     """Route every pending attendance row; a second run over unchanged rows exports nothing."""
     out = new_run_dir(spark, "sync")
-    first = run_export(spark, export_candidates(spark, root), out)
-    run_export(spark, export_candidates(spark, root), out)
+    rows = eventlog.staged(spark, export_candidates(spark, root), eventlog.child(out, "candidates"))
+    first = run_export(spark, rows, out)
+    run_export(spark, rows, out)
     return first.select("source_table", "source_id", "target_table", "date", "status")
 
 

@@ -99,3 +99,24 @@ def test_proposals_are_logged_once(spark):
     row = first.first()
     assert (row.status, json.loads(row.data_baru)) == ("pending", {"status": "Hadir", "first_check_in": "06:50:00"})
     assert new_requests(found, log.unionByName(first), "job", "offline", "2026-03-05 00:00:00").count() == 0
+
+
+def test_a_changed_row_replaces_its_exported_version(spark, tmp_path):
+    from pyspark.sql import functions as F
+    day = lambda n: dt.date(2026, 3, n)
+    columns = "source_table string, source_id string, person_type string, date date, status string, row_hash string"
+    rows = [("attendance_daily", f"{n}{p}", "student", day(n), "Hadir", f"{n}{p}") for n in (2, 3) for p in "ab"]
+    rows.append(("attendance_daily", "staff", "staff", day(2), "Hadir", "x"))
+    rows, out = export.route(spark.createDataFrame(rows, columns)), str(tmp_path / "out")
+    late = rows.withColumns({"status": F.when(F.col("source_id") == "2a", "Alpa").otherwise(F.col("status")),
+                             "row_hash": F.when(F.col("source_id") == "2a", "new").otherwise(F.col("row_hash"))})
+    sent = lambda batch: sorted(r.source_id for r in jobs.run_export(spark, batch, out).collect() if r.target_table)
+    assert [sent(rows), sent(rows), sent(late), sent(late)] == [["2a", "2b", "3a", "3b"], [], ["2a"], []]
+    held = spark.read.parquet(f"{out}/exported").collect()
+    assert sorted((r.source_id, r.status) for r in held) == [("2a", "Alpa"), ("2b", "Hadir"), ("3a", "Hadir"), ("3b", "Hadir")]
+    # an answer that reports a failure makes the row pending again, though its date is unchanged
+    log = spark.read.parquet(f"{out}/sync_log")
+    failed = log.filter("source_id = '3a'").withColumns({"status": F.lit("failed"), "created_at": F.lit(at("23:00:00")) + F.expr(
+        "interval 1000 days")}).select(*log.columns)
+    failed.write.mode("append").partitionBy("status").parquet(f"{out}/sync_log")
+    assert sent(late) == ["3a"]
