@@ -48,6 +48,11 @@ def second_of_day(ts) -> Column:
     return F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)
 
 
+def minute_of(ts) -> Column:
+    """A ``timestamp_ntz`` cut to the minute; ``date_trunc`` would tie it to the session zone."""
+    return F.timestamp_add("SECOND", -F.second(col(ts)), col(ts))
+
+
 def hms_of(ts) -> Column:
     """``HH:mm:ss`` text of a ``timestamp_ntz``, independent of the session zone."""
     t = col(ts)

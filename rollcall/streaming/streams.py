@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from rollcall.functions.columns import epoch_ntz, epoch_seconds_of_wall_clock, hms_of, hms_to_seconds
+from rollcall.functions.columns import epoch_ntz, epoch_seconds_of_wall_clock, hms_of, hms_to_seconds, minute_of
 from rollcall.operators import checkin, rollup
 from rollcall.operators.devices import credited_heartbeats
 from rollcall.sources import eventlog
@@ -88,7 +88,7 @@ def daily_hook(log_path: str, daily_path: str):
 def scan_rate(rows: DataFrame) -> DataFrame:
     """Logged device scans per school and minute, and how many were flagged."""
     d = rows.filter(F.col("method") != "manual")
-    return (d.groupBy("school_id", F.date_trunc("minute", "recorded_at").alias("minute_start"), "date")
+    return (d.groupBy("school_id", minute_of("recorded_at").alias("minute_start"), "date")
             .agg(F.count(F.lit(1)).alias("scans"), F.count(F.col("flagged_reason")).alias("flagged")))
 
 
