@@ -69,7 +69,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, seed:
     hashed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     prints = staged(map_texts(hashed, run, "doc_id long, print long, text_hash long"), "fingerprints")
     distinct = prints.groupBy("print").agg(F.min(doc_key()).alias("first"))
-    groups = connected_components(links(distinct, distance))
+    groups = connected_components(staged(links(distinct, distance), "links"))
     grouped = distinct.join(groups.withColumnRenamed("node", "print"), "print", "left").withColumn(
         "label", F.coalesce("label", "print"))
     least = grouped.groupBy("label").agg(F.min("first").alias("component_id"))
