@@ -85,13 +85,12 @@ def sample(labels: DataFrame, usable: Column, most: int) -> DataFrame:
         usable.filter("not _toxic").orderBy(*mixed).limit(most)).dropDuplicates(["doc_id"])
 
 
-def fit(docs: DataFrame, labels: DataFrame, usable: Column, most_labels: int = 5000, most_words: int = 20_000,
+def fit(docs: DataFrame, labels: DataFrame, usable: Column, most_labels: int = 5000,
         least_g: float = 20.0, prior: float = 500.0) -> Model:
     """Learn word scores and the calibration from labelled documents.
 
-    At most ``most_labels`` documents of each class are used, and the
-    ``most_words`` words that tell the classes apart best, by a likelihood
-    ratio of at least ``least_g``. A word counts once for all texts whose word
+    At most ``most_labels`` documents of each class are used, and all their
+    words that tell the classes apart by a likelihood ratio of ``least_g`` or more. A word counts once for all texts whose word
     pairs have the same least hash, so copies of one text weigh hardly more
     than the text itself.
     With labels of one class only, every text gets that class.
@@ -123,7 +122,7 @@ def fit(docs: DataFrame, labels: DataFrame, usable: Column, most_labels: int = 5
     surprise = [F.when(F.col(c) > 0, F.col(c) * F.log(F.col(c) * (n_bad + n_good) / (both * n))).otherwise(0.0)
                 for c, n in (("bad", n_bad), ("good", n_good))]
     scored = counts.select("word", score.alias("score"), (2 * (surprise[0] + surprise[1])).alias("g"), "bad", "good")
-    best = scored.filter(F.col("g") >= least_g).orderBy(F.desc("g"), "word").limit(most_words).collect()
+    best = scored.filter(F.col("g") >= least_g).collect()  # words of 2 * most_labels texts at most
     toxic = [r for r in best if r["score"] > 0]
     other = math.log((1 - sum(r["bad"] for r in toxic) / n_bad) / (1 - sum(r["good"] for r in toxic) / n_good)) \
         if toxic else 0.0
