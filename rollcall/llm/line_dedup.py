@@ -73,6 +73,13 @@ def _rows(shard: int, layers: list[CuckooFilter], again: np.ndarray) -> pa.Table
         "stash": pa.array([*[f.stash.tobytes() for f in layers], *[None] * k], pa.binary())})
 
 
+def _add(layers: list[CuckooFilter], fresh: np.ndarray) -> None:
+    if len(fresh):
+        if not layers or layers[-1].room() < len(fresh):
+            layers.append(CuckooFilter.sized(len(fresh)))
+        layers[-1].add(fresh)
+
+
 def _meet(key: tuple, new: pa.Table, stored: pa.Table) -> pa.Table:
     """Add a shard's new keys to its filters; tell those that were there, or came more than once."""
     layers = _layers(stored)
@@ -80,25 +87,30 @@ def _meet(key: tuple, new: pa.Table, stored: pa.Table) -> pa.Table:
     known = np.zeros(len(keys), bool)
     for layer in layers:
         known |= layer.has(keys)
-    fresh = keys[~known]
     several = np.unique(new["key"].to_numpy()[new["several"].to_numpy(zero_copy_only=False)].view(np.uint64))
-    if len(fresh):
-        if not layers or layers[-1].room() < len(fresh):
-            layers.append(CuckooFilter.sized(len(fresh)))
-        layers[-1].add(fresh)
+    _add(layers, keys[~known])
     again = keys[known | (count > 1) | np.isin(keys, several)]
     shard = new["shard"][0].as_py() if new.num_rows else stored["shard"][0].as_py()
     return _rows(shard, layers, again.view(np.int64))
 
 
-def _leave(key: tuple, gone: pa.Table, stored: pa.Table) -> pa.Table:
-    """Take keys that no document refers to any more out of a shard's filters."""
-    layers, keys = _layers(stored), gone["key"].to_numpy().view(np.uint64)
+def _leave(key: tuple, keys: pa.Table, stored: pa.Table) -> pa.Table:
+    """Take the keys marked ``gone``, which no document refers to any more, out of a shard's filters.
+
+    A key that a filter only seemed to hold takes out the mark of another one.
+    The other keys of the shard are therefore looked up, and lost ones added.
+    """
+    layers, gone = _layers(stored), keys["gone"].to_numpy(zero_copy_only=False)
+    numbers = keys["key"].to_numpy().view(np.uint64)
+    leaving, held = numbers[gone], numbers[~gone]
+    for layer in layers:
+        here = layer.has(leaving)
+        layer.remove(leaving[here])
+        leaving = leaving[~here]
     for layer in layers:
-        here = layer.has(keys)
-        layer.remove(keys[here])
-        keys = keys[~here]
-    return _rows((stored if stored.num_rows else gone)["shard"][0].as_py(), layers, np.zeros(0, np.int64))
+        held = held[~layer.has(held)]
+    _add(layers, held)
+    return _rows((stored if stored.num_rows else keys)["shard"][0].as_py(), layers, np.zeros(0, np.int64))
 
 
 @dataclass
@@ -141,8 +153,9 @@ class LineIndex:
         """The index without the documents whose ``doc_id`` is in ``ids``."""
         ids = ids.select(doc_key().alias("doc")).distinct()
         kept = staged(self.lines.join(ids, "doc", "left_anti"), "lines")
-        gone = self.lines.join(ids, "doc", "left_semi").select("key").distinct().join(kept, "key", "left_anti")
-        left = gone.select(_shard(self.shards), "key").groupBy("shard").cogroup(
+        left = self.lines.join(ids, "doc", "left_semi").select("key", F.lit(True).alias("gone")).unionByName(
+            kept.select("key", F.lit(False).alias("gone"))).groupBy("key").agg(F.bool_and("gone").alias("gone"))
+        left = left.select(_shard(self.shards), "key", "gone").groupBy("shard").cogroup(
             self.filters.groupBy("shard")).applyInArrow(_leave, KEYS)
         return LineIndex(kept, staged(left, "filters"), self.shared, self.shards, self.least)
 

@@ -9,6 +9,7 @@ import time
 import zlib
 
 import numpy as np
+import pyarrow.compute
 import pytest
 import xxhash
 
@@ -88,6 +89,20 @@ def test_cuckoo_filter_forgets_only_what_is_removed():
     assert held.has(keys[12_000:]).all() and held.has(keys[:12_000]).mean() < 0.01
 
 
+def test_deleting_lines_forgets_no_others():
+    import pyarrow as pa
+    keys = np.random.default_rng(3).integers(0, 1 << 62, 400_000)
+    table = lambda keys, **more: pa.table({"shard": pa.array([0] * len(keys), pa.int32()), "key": keys} | {
+        name: [value] * len(keys) if isinstance(value, bool) else value for name, value in more.items()})
+    filters = lambda rows: rows.filter(pa.compute.is_valid(rows["layer"]))
+    stored = filters(line_dedup._meet((0,), table(keys[:200_000], several=False), line_dedup._rows(0, [], keys[:0])))
+    both = filters(line_dedup._meet((0,), table(keys[200_000:], several=False), stored))
+    left = line_dedup._leave((0,), table(keys, gone=np.arange(len(keys)) >= 200_000), both)
+    layers = line_dedup._layers(left)
+    assert np.any([x.has(keys[:200_000].view(np.uint64)) for x in layers], axis=0).all()
+    assert np.any([x.has(keys[200_000:].view(np.uint64)) for x in layers], axis=0).mean() < 0.01
+
+
 def test_benchmark_passages(spark, docs, empty):
     items = [(1, BASE[2][:200]), (2, "of"), (3, None), (4, ""), (5, BASE[1]), (5, BASE[1]), (10, prose(20)), (6, "ka lo")]
     bench = spark.createDataFrame(items, "item_id long, text string")
