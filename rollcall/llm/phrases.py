@@ -33,7 +33,7 @@ VALUES = mixed(LOWER.astype(np.uint64) + np.uint64(1))
 BURST, HELD, BITS = 1 << 14, 200_000, 1 << 25
 WORD = 8
 #: Bytes of text counted at once: little, as a trie keeps the memory between such passing arrays from being given back.
-SLICE = 1 << 19
+SLICE = 1 << 18
 COUNTS = "lang string, phrase binary, n long"
 
 
@@ -194,7 +194,9 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: in
     docs = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
     spark, levels, frequent = docs.sparkSession, [], None
     for k in range(1, longest + 1):
-        counts = phrase_counts(docs, k, frequent).groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+        # runs are dealt out as they are: counting them before that again would take much memory for few rows less
+        counts = phrase_counts(docs, k, frequent).repartition("lang", "phrase").groupBy("lang", "phrase").agg(
+            F.sum("n").alias("n"))
         counts = staged(counts if k == 1 else counts.filter(F.col("n") >= least), f"phrases-{k}")
         if k == 1:
             totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
