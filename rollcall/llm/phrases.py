@@ -32,6 +32,8 @@ VALUES = mixed(LOWER.astype(np.uint64) + np.uint64(1))
 #: Entries of a table before it splits, entries of a task, and bits of the bitmap.
 BURST, HELD, BITS = 1 << 14, 200_000, 1 << 25
 WORD = 8
+#: Parts of a language's phrases that are ranked on their own first.
+PARTS = 64
 #: Bytes of text counted at once: little, as a trie keeps the memory between such passing arrays from being given back.
 SLICE = 1 << 18
 COUNTS = "lang string, phrase binary, n long"
@@ -225,6 +227,9 @@ def collocations(docs: DataFrame, longest: int = 3, least: int = 10, covered: in
         named = named.withColumn("id", F.expr(f"substring(phrase, {WORD * i + 1}, {WORD})")).join(
             single.select("lang", "id", F.col("word").alias(f"word{i}")), ["lang", "id"], "left").drop("id")
     named = named.withColumn("phrase", F.concat_ws(" ", *[f"word{i}" for i in range(longest)]))
-    order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return named.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= top).join(totals, "lang").select(
+    named, order = named.withColumn("part", F.pmod(F.hash("phrase"), F.lit(PARTS))), [F.desc("score"), F.desc("a"), "phrase"]
+    for key in (["lang", "part"], ["lang"]):  # the best of each part first, so that no language meets in one task
+        rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+        named = named.withColumn("rank", rank).filter(F.col("rank") <= top)
+    return named.join(totals, "lang").select(
         "lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
