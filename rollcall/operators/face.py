@@ -3,6 +3,12 @@
 Faces are compared within one school and model version only. Both sides are
 cut into blocks of about ``BLOCK`` vectors, and each pair of blocks is one
 matrix product in one task, so no task grows with the size of a school.
+
+To find the best template of a probe, few blocks are needed. Some templates are
+pivots, and each template belongs to the nearest one. No template of a pivot is
+nearer to a probe than the angle between probe and pivot less the widest angle
+within the pivot's group, and the best is no farther than the nearest pivot, so
+groups that can't hold the best are skipped, without changing any result.
 """
 
 from __future__ import annotations
@@ -49,6 +55,60 @@ def active_faces(templates: DataFrame, credentials: DataFrame) -> DataFrame:
     return templates.select("id", "credential_id", "model_version", "embedding").join(owners, "credential_id")
 
 
+def apart(df: DataFrame) -> DataFrame:
+    """``df`` under columns of its own, so that Spark tells it from another table made of the same rows."""
+    return df.select(*[F.col(c).alias(c) for c in df.columns])
+
+
+def angles(vectors: pd.DataFrame, pivots: pd.DataFrame) -> np.ndarray:
+    return np.arccos(np.clip(unit(vectors["embedding"]) @ unit(pivots["embedding"]).T, -1, 1))
+
+
+def pivots_of(templates: DataFrame) -> DataFrame:
+    """About one template in ``BLOCK`` of each group, and at least one."""
+    place = F.xxhash64("id")
+    chosen = F.struct(F.col("id").alias("pivot"), "embedding")
+    first = templates.groupBy(*GROUP).agg(F.min_by(chosen, F.struct(place, "id")).alias("c"))
+    return templates.filter(F.pmod(place, F.lit(BLOCK)) == 0).select(*GROUP, chosen.alias("c")).unionByName(first).select(
+        *GROUP, "c.*").dropDuplicates([*GROUP, "pivot"])
+
+
+def with_nearest_pivot(templates: DataFrame, pivots: DataFrame) -> DataFrame:
+    """``templates`` (in blocks ``_t``) with their ``pivot`` and the ``angle`` to it."""
+    def nearest(rows: pd.DataFrame, pivots: pd.DataFrame) -> pd.DataFrame:
+        if rows.empty or pivots.empty:
+            return rows.assign(pivot=None, angle=0.0)[[*GROUP, "id", "embedding", "pivot", "angle"]].head(0)
+        angle = angles(rows, pivots)
+        best = angle.argmin(axis=1)
+        return rows[[*GROUP, "id", "embedding"]].assign(pivot=pivots["pivot"].to_numpy()[best], angle=angle.min(axis=1))
+
+    key = [*GROUP, "_t"]
+    blocks = pivots.join(templates.select(*key).distinct(), GROUP)
+    return templates.select(*key, "id", "embedding").groupBy(*key).cogroup(apart(blocks).groupBy(*key)).applyInPandas(
+        nearest, "school_id string, model_version string, _size int, id string, embedding array<float>, pivot string, angle double")
+
+
+def promising(probes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each probe (in blocks ``_p``) with the ``pivot`` of every group that may hold its best template.
+
+    ``groups`` has the pivots with their embedding and the widest angle within
+    their group as ``reach``.
+    """
+    def visited(rows: pd.DataFrame, pivots: pd.DataFrame) -> pd.DataFrame:
+        columns = [*GROUP, "_p", "request_id", "embedding"]
+        if rows.empty or pivots.empty:
+            return rows[columns].assign(pivot=None).head(0)
+        angle = angles(rows, pivots)
+        # rounding must not hide a template that is exactly as near
+        i, j = np.nonzero(angle - pivots["reach"].to_numpy() <= angle.min(axis=1, keepdims=True) + 1e-6)
+        return rows[columns].iloc[i].assign(pivot=pivots["pivot"].to_numpy()[j])
+
+    key = [*GROUP, "_p"]
+    blocks = groups.join(probes.select(*key).distinct(), GROUP)
+    return probes.select(*key, "request_id", "embedding").groupBy(*key).cogroup(apart(blocks).groupBy(*key)).applyInPandas(
+        visited, "school_id string, model_version string, _size int, _p int, request_id long, embedding array<float>, pivot string")
+
+
 def best_templates(probes: pd.DataFrame, templates: pd.DataFrame) -> pd.DataFrame:
     """The most alike template of the block for each probe; the smallest id of equals."""
     if probes.empty or templates.empty:
@@ -73,13 +133,18 @@ def face_match(probes: DataFrame, templates: DataFrame, credentials: DataFrame,
     live = F.coalesce("is_live", F.lit(False))
     faces = active_faces(templates, credentials)
     p, t = usable(probes.filter(live)), usable(faces)
-    p_blocks, t_blocks = block_counts(p, "_p"), block_counts(t, "_t")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    p = blocked(p, p_blocks, "request_id", "_p").join(t_blocks, GROUP).withColumn("_t", every("_t"))
-    t = blocked(t, t_blocks, "id", "_t").join(p_blocks, GROUP).withColumn("_p", every("_p"))
-    key = [*GROUP, "_p", "_t"]
-    found = p.select(*key, "request_id", "embedding").groupBy(*key).cogroup(
-        t.select(*key, "id", "embedding").groupBy(*key)).applyInPandas(
+    p, t = blocked(p, block_counts(p, "_p"), "request_id", "_p"), blocked(t, block_counts(t, "_t"), "id", "_t")
+    pivots = pivots_of(t)
+    near = with_nearest_pivot(t, pivots)
+    own = [*GROUP, "pivot"]
+    sizes = near.groupBy(*own).agg(F.max("angle").alias("reach"), F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("_parts"))
+    asked = promising(p, pivots.join(sizes, own)).join(sizes.select(*own, "_parts"), own).withColumn(
+        "_t", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
+    near = near.join(sizes.select(*own, "_parts"), own).withColumn("_t", F.pmod(F.xxhash64("id"), F.col("_parts")).cast("int"))
+    key = [*own, "_p", "_t"]
+    held = near.join(asked.select(*key).distinct(), [*own, "_t"])
+    found = asked.select(*key, "request_id", "embedding").groupBy(*key).cogroup(
+        apart(held.select(*key, "id", "embedding")).groupBy(*key)).applyInPandas(
         best_templates, "request_id long, template_id string, cosine double")
     best = found.groupBy("request_id").agg(
         F.min_by(F.struct("template_id", "cosine"), F.struct(-F.col("cosine"), "template_id")).alias("b")).select(

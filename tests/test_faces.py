@@ -57,6 +57,34 @@ def test_match_finds_the_best_template_over_several_blocks(spark, monkeypatch):
     assert [got[i].result for i in (100, 101, 102)] == ["liveness_failed", "no_match", "no_match"]
 
 
+def test_few_groups_are_compared_and_the_best_is_found(spark, monkeypatch):
+    monkeypatch.setattr(face, "BLOCK", 20)
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(12, 16))
+    near = lambda n: centres[np.arange(n) % 12] + 0.05 * rng.normal(size=(n, 16))
+    rows = lambda vectors: [[float(x) for x in v] for v in vectors]
+    templates = [(f"t{i:03}", "c1", "m1", v) for i, v in enumerate(rows(near(600)))]
+    templates += [("t900", "c1", "m1", templates[7][3]), ("t901", "c1", "m1", rows(rng.normal(size=(1, 16)))[0])]  # a tie, and a stray
+    probes = [(i, SCHOOL, "m1", v, True) for i, v in enumerate(rows(near(100)) + rows(rng.normal(size=(20, 16))) + [templates[7][3]])]
+    owner = spark.createDataFrame([("c1", SCHOOL, "p1", "student", "face", None, True, T0, None)], SCHEMAS["credentials"])
+    compared, plain = spark.sparkContext.accumulator(0), face.best_templates
+
+    def counted(probes, templates):
+        compared.add(len(probes) * len(templates))
+        return plain(probes, templates)
+
+    monkeypatch.setattr(face, "best_templates", counted)
+    found = {}
+    monkeypatch.setattr(face, "confidence", lambda cosine: face.F.col(cosine))  # unrounded
+    for r in face.face_match(spark.createDataFrame(probes, "request_id long, school_id string, model_version string, "
+                                                   "embedding array<float>, is_live boolean"),
+                             spark.createDataFrame(templates, VECTOR), owner, match_threshold=-1.0).collect():
+        found[r.request_id] = r.confidence_score
+    every = np.array([[cosine(p[3], t[3]) for t in templates] for p in probes])
+    assert np.allclose([found[i] for i in range(len(probes))], every.max(axis=1), atol=1e-12)
+    assert 0 < compared.value < every.size / 2
+
+
 def test_erasure_gives_the_first_reason(spark):
     make = lambda n, rows: spark.createDataFrame(rows, SCHEMAS[n])
     owner = lambda c, person, active=True, gone=None: (c, SCHOOL, person, "student", "face", None, active, T0, gone)
