@@ -42,6 +42,27 @@ def attendance_daily(events: DataFrame) -> DataFrame:
     return rows.groupBy(*DAILY_KEY).agg(*_measures()).select(*DAILY_COLUMNS)
 
 
+def daily_sums(events: DataFrame, *group: str) -> DataFrame:
+    """What ``merged_daily`` needs of ``events``: one row per person, school day and value of ``group``."""
+    is_in, is_out = F.col("event_type") == "check_in", F.col("event_type") == "check_out"
+    return events.filter(F.col("person_id").isNotNull()).groupBy(*group, *DAILY_KEY).agg(
+        F.min(F.when(is_in, F.struct("recorded_at", "id", "method"))).alias("first_in"),
+        F.max(F.when(is_out, F.col("recorded_at"))).alias("last_out"),
+        F.count(F.lit(1)).alias("events"),
+        F.bool_or(F.col("flagged_reason").isNotNull()).alias("flagged"))
+
+
+def merged_daily(sums: DataFrame) -> DataFrame:
+    """The rows of ``attendance_daily`` from the sums of disjoint parts of the events."""
+    merged = sums.groupBy(*DAILY_KEY).agg(
+        F.min("first_in").alias("_in"), F.max("last_out").alias("_out"),
+        F.sum("events").cast("int").alias("total_events"), F.bool_or("flagged").alias("has_anomaly"))
+    return merged.select(
+        *DAILY_KEY, hms_of("_in.recorded_at").alias("first_check_in"), hms_of("_out").alias("last_check_out"),
+        F.lit("Hadir").alias("status"), F.col("_in.method").alias("primary_method"),
+        "total_events", "has_anomaly").select(*DAILY_COLUMNS)
+
+
 def attendance_period(events: DataFrame) -> DataFrame:
     """One lesson row per person, lesson and day, from lesson-tagged student and teacher events."""
     rows = events.filter(F.col("person_id").isNotNull() & F.col("schedule_id").isNotNull()

@@ -479,15 +479,14 @@ def aggregate_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Two incremental runs into the event log and daily table.
 
     Run 1 takes the requests received before the split, run 2 all later
-    ones. Run 2 sees the events of run 1 for its repeat-scan flags, rewrites
-    only the daily partitions it touches.
+    ones. Run 2 sees the events of run 1 for its repeat-scan flags, adds its own
+    events to the stored sums and rewrites only the daily partitions it touches.
     """
-    from rollcall.streaming.incremental import EventLogWriter
-    from rollcall.streaming.streams import daily_hook
+    from rollcall.streaming.incremental import EventLogWriter, daily_hook
     t = Tables(spark, root)
     base_dir = new_run_dir(spark, "upsert")
     log_path, daily_path = eventlog.child(base_dir, "events"), eventlog.child(base_dir, "daily")
-    writer = EventLogWriter(root, log_path, [daily_hook(log_path, daily_path)])
+    writer = EventLogWriter(root, log_path, [daily_hook(log_path, daily_path, eventlog.child(base_dir, "sums"))])
     first = F.col("received_at") < F.lit(UPSERT_SPLIT).cast("timestamp")
     rest = ~first
     writer.apply(spark, t.device_requests.filter(first), t.teacher_requests.filter(first), 1)

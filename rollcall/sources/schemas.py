@@ -136,6 +136,12 @@ EVENT_LOG_COLUMNS = ["id", "school_id", "device_id", "schedule_id", "person_id",
 DAILY_COLUMNS = ["school_id", "person_id", "person_type", "date", "first_check_in",
                  "last_check_out", "status", "primary_method", "total_events", "has_anomaly"]
 
+#: Sums of the events of one log file, from which daily rows are merged.
+DAILY_SUMS = _struct(
+    ("source", S, False), ("school_id", S, True), ("person_id", S, True), ("person_type", S, True),
+    ("first_in", _struct(("recorded_at", NTZ, True), ("id", L, True), ("method", S, True)), True),
+    ("last_out", NTZ, True), ("events", L, False), ("flagged", B, True), ("date", D, True))
+
 PERIOD_COLUMNS = ["school_id", "schedule_id", "person_id", "person_type", "date", "first_check_in",
                   "last_check_out", "status", "primary_method", "total_events", "has_anomaly"]
 

@@ -13,8 +13,8 @@ state a full rebuild over everything seen so far would give:
   plain append.
 
 After each batch the writer calls hooks with the dates it touched, so derived
-tables (daily rows, scan rates, late alerts) are recomputed for those dates
-only. Everything a batch writes is keyed by ids and dates, so re-running a
+tables (scan rates, late alerts) are recomputed for those dates only; daily rows
+are merged from sums of the log's files. Everything a batch writes is keyed by ids and dates, so re-running a
 batch after a failure leaves the same tables.
 """
 
@@ -26,9 +26,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.operators import checkin
+from rollcall.operators import checkin, rollup
 from rollcall.sources import eventlog
-from rollcall.sources.schemas import EVENT_LOG
+from rollcall.sources.schemas import DAILY_SUMS, EVENT_LOG
 from rollcall.sources.tables import Tables, new_run_dir
 
 Hook = Callable[[SparkSession, list], None]
@@ -141,24 +141,66 @@ def _around(dates: list) -> list:
     return sorted(out)
 
 
+def replace_dates(spark: SparkSession, result: DataFrame, dates: list, out_path: str) -> None:
+    """Make ``result`` the rows of ``dates`` in the table at ``out_path``; other dates stay as they are."""
+    result = result.persist()
+    try:
+        present = set(eventlog.touched_dates(result))
+        if present:
+            eventlog.overwrite_dates(result, out_path)
+        # a touched date whose result became empty is cleared with an empty partition of its own
+        for d in sorted(set(dates) - present):
+            (result.filter(F.lit(False)).drop("date").write.mode("overwrite")
+             .parquet(eventlog.child(out_path, f"date={d.isoformat()}")))
+    finally:
+        result.unpersist()
+
+
 def derived_table_hook(log_path: str, out_path: str,
                        build: Callable[[DataFrame], DataFrame]) -> Hook:
     """A hook that recomputes ``build(log rows of the touched dates)`` and replaces those dates in ``out_path``."""
 
+    def hook(spark: SparkSession, dates: list) -> None:
+        if dates:
+            rows = eventlog.read_event_log(spark, log_path).filter(F.col("date").isin(dates))
+            replace_dates(spark, build(rows), dates, out_path)
+
+    return hook
+
+
+def daily_hook(log_path: str, daily_path: str, sums_path: str) -> Hook:
+    """A hook that keeps the daily table at ``daily_path`` current without reading stored events again.
+
+    The log only gains files, so the events of each file are summed once, into
+    ``sums_path``, and a day's rows are merged from the sums of its files.
+    Files are known by their path: a batch that is repeated, or that died half
+    way, counts nothing twice and leaves nothing out. Where the log replaced a
+    day's files because flags changed, that day is summed anew.
+    """
+
     def hook(spark: SparkSession, dates: list) -> None:
         if not dates:
             return
-        rows = eventlog.read_event_log(spark, log_path).filter(F.col("date").isin(dates))
-        result = build(rows).persist()
-        try:
-            present = set(eventlog.touched_dates(result))
-            if present:
-                eventlog.overwrite_dates(result, out_path)
-            # a touched date whose result became empty is cleared with an empty partition of its own
-            for d in sorted(set(dates) - present):
-                (result.filter(F.lit(False)).drop("date").write.mode("overwrite")
-                 .parquet(eventlog.child(out_path, f"date={d.isoformat()}")))
-        finally:
-            result.unpersist()
+        log = eventlog.read_event_log(spark, log_path).filter(F.col("date").isin(dates)).withColumn(
+            "source", F.col("_metadata.file_path"))
+        known = set()
+        if eventlog.table_exists(spark, sums_path):
+            known = sources(spark.read.schema(DAILY_SUMS).parquet(sums_path).filter(F.col("date").isin(dates)))
+        present = sources(log)
+        replaced = {date for date, _ in known - present}
+        for again in (True, False):
+            new = [source for date, source in present - (set() if again else known) if (date in replaced) == again]
+            if new:
+                # the sums of a file are written by one task, so they appear together or not at all
+                (rollup.daily_sums(log.filter(F.col("_metadata.file_path").isin(new)), "source").repartition("source")
+                 .write.mode("overwrite" if again else "append").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("date").parquet(sums_path))
+        sums = spark.read.schema(DAILY_SUMS).parquet(sums_path).filter(F.col("date").isin(dates))
+        replace_dates(spark, rollup.merged_daily(sums), dates, daily_path)
 
     return hook
+
+
+def sources(rows: DataFrame) -> set:
+    """The dates and log files that ``rows`` come from: a few for each batch and date."""
+    return {(r["date"], r["source"]) for r in rows.select("date", "source").distinct().collect()}

@@ -5,10 +5,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from rollcall.operators import checkin
+from rollcall.operators import checkin, rollup
 from rollcall.sources import eventlog
 from rollcall.sources.schemas import EVENT_LOG_COLUMNS, SCHEMAS
-from rollcall.streaming.incremental import EventLogWriter
+from rollcall.streaming.incremental import EventLogWriter, daily_hook
+from rollcall.streaming.streams import read_derived
 from tests.fixtures import CARD, dims, scan
 
 
@@ -79,3 +80,46 @@ def test_flags_after_midnight_and_a_batch_that_dies_before_its_hook(spark):
     got = sorted(tuple(r) for r in eventlog.read_event_log(spark, log).select(*EVENT_LOG_COLUMNS).collect())
     assert got == full(spark, root, rows) and {r[0]: r[9] for r in got}[2] == "duplicate_scan_within_5s"
     assert len(seen) == 3 and "2026-07-22" in seen[2]
+
+
+def test_daily_rows_merge_from_sums_of_log_files(spark):
+    root, out = (tempfile.mkdtemp(prefix="rollcall-test-sums-") for _ in range(2))
+    write_dims(spark, root)
+    log, daily, sums = (os.path.join(out, name) for name in ("events", "daily", "sums"))
+    rows = [scan(1, "2026-07-20 09:00:00"), scan(2, "2026-07-20 12:00:00", event="check_out"),
+            scan(3, "2026-07-20 06:50:00"), scan(4, "2026-07-21 08:00:00"),
+            scan(5, "2026-07-20 15:30:00", event="check_out"), scan(6, "2026-07-20 08:59:58")]
+    deaths = []
+
+    def dies_once(spark, dates):
+        if deaths:
+            raise RuntimeError(deaths.pop())
+
+    writer = EventLogWriter(root, log, [dies_once, daily_hook(log, daily, sums)])
+
+    def files():
+        return {(r[0], r[1]) for r in spark.read.parquet(sums).select("date", "source").distinct().collect()}
+
+    def run(part, number):
+        writer.apply(spark, spark.createDataFrame(part, SCHEMAS["device_requests"]), None, number)
+        want = rollup.attendance_daily(eventlog.read_event_log(spark, log))
+        got = read_derived(spark, daily).select(*want.columns)
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+        return {str(r.date): r for r in got.collect()}
+
+    run(rows[:2], 1)
+    first = files()
+    day = run(rows[2:4], 2)["2026-07-20"]
+    assert (day.first_check_in, day.last_check_out, day.total_events) == ("06:50:00", "12:00:00", 3)
+    assert first < files()  # sums of earlier files stay
+    assert run(rows[2:4], 2)["2026-07-20"].total_events == 3
+    deaths.append("lost after the log was written")
+    try:
+        run(rows[4:5], 3)
+    except RuntimeError:
+        assert run(rows[4:5], 3)["2026-07-20"].last_check_out == "15:30:00"
+    assert not deaths
+    # two seconds before a stored scan: that one becomes a repeat, and the day's log files are replaced
+    day = run(rows[5:], 4)["2026-07-20"]
+    assert day.has_anomaly and day.total_events == 5
+    assert not first & files()
