@@ -79,8 +79,17 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def spare(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``docs`` is called so."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def without(docs: DataFrame, rows: DataFrame) -> DataFrame:
     """``docs`` without the rows whose id and text are in ``rows`` (``doc_id`` and ``text_hash``)."""
-    rows = rows.select(doc_key().alias("_doc"), F.col("text_hash").alias("_hash")).distinct()
-    keyed = docs.withColumns({"_doc": doc_key(), "_hash": F.xxhash64("text")})
-    return keyed.join(rows, ["_doc", "_hash"], "left_anti").select(*docs.columns)
+    doc, text_hash = spare(docs, "_doc"), spare(docs, "_hash")
+    rows = rows.select(doc_key().alias(doc), F.col("text_hash").alias(text_hash)).distinct()
+    keyed = docs.withColumns({doc: doc_key(), text_hash: F.xxhash64("text")})
+    return keyed.join(rows, [doc, text_hash], "left_anti").select(*docs.columns)

@@ -179,5 +179,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, share: int = 20) -> Dat
 
 
 def without_benchmarks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the contaminated ones; all columns stay."""
+    """``docs`` without the contaminated ones; all columns stay.
+
+    Documents without words, null ones too, stay, and so do all of an empty benchmark.
+    Each of several equal rows is judged alike.
+    """
     return without(docs, contamination(docs, benchmark).filter("contaminated"))

@@ -3,7 +3,8 @@
 A text becomes a vector of its letter triples, weighted by how often each
 occurs and how few texts have it, and scaled to length 1. Labelled texts of a
 language are clustered into a few centroids, since one language is written in
-several ways. A text gets the language of the centroid with the largest cosine.
+several ways. A text gets the language of the centroid with the largest cosine,
+unless it is farther from it than texts of that language are.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ class Model:
     weights: np.ndarray
     centroids: np.ndarray
     languages: list[str]
+    #: For each centroid the least cosine at which a text counts as its language.
+    least: np.ndarray
 
 
 def triples(batch: pa.RecordBatch) -> np.ndarray:
@@ -64,8 +67,12 @@ def clustered(x: np.ndarray, k: int, rounds: int = 10) -> np.ndarray:
     return centres
 
 
-def fit(docs: DataFrame, usable: Column, most: int = 500, clusters: int = 3) -> Model:
-    """Learn centroids from about ``most`` usable labelled texts of each language."""
+def fit(docs: DataFrame, usable: Column, most: int = 500, clusters: int = 3, slack: float = 0.8) -> Model:
+    """Learn centroids from about ``most`` usable labelled texts of each language.
+
+    A text is later taken for a language down to ``slack`` times the cosine that
+    99 of 100 labelled texts of it reach.
+    """
     known = docs.filter(usable & F.col("lang").isNotNull() & F.col("text").isNotNull())
     rates = known.groupBy("lang").agg((F.lit(float(most)) / F.count(F.lit(1))).alias("_rate"))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20)
@@ -90,20 +97,25 @@ def fit(docs: DataFrame, usable: Column, most: int = 500, clusters: int = 3) ->
 
     def centroids(table: pa.Table) -> pa.Table:
         x = np.stack([np.frombuffer(v, np.float32) for v in table["vector"].to_pylist()])
-        found = clustered(scaled(np.log1p(x) * weights), clusters)
-        return pa.table({"lang": [table["lang"][0].as_py()] * len(found), "centre": [c.tobytes() for c in found]})
+        x = scaled(np.log1p(x) * weights)
+        found = clustered(x, clusters)
+        least = slack * float(np.quantile((x @ found.T).max(axis=1), 0.01))
+        return pa.table({"lang": [table["lang"][0].as_py()] * len(found), "centre": [c.tobytes() for c in found],
+                         "least": [least] * len(found)})
 
-    found = sorted(chosen.groupBy("lang").applyInArrow(centroids, "lang string, centre binary").collect())
+    found = sorted(chosen.groupBy("lang").applyInArrow(centroids, "lang string, centre binary, least double").collect())
     return Model(weights, np.array([np.frombuffer(r["centre"]) for r in found]).reshape(-1, WIDTH),
-                 [r["lang"] for r in found])
+                 [r["lang"] for r in found], np.array([r["least"] for r in found]))
 
 
-def identify(docs: DataFrame, model: Model, least: float = 0.0) -> DataFrame:
+def identify(docs: DataFrame, model: Model, least: float | None = None) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row; ``score`` is the cosine of the nearest centroid.
 
-    Texts without letters, null ones and those farther than ``least`` from all
-    centroids are ``und``; so is every text if nothing was learned.
+    Texts without letters and null ones are ``und``, and so are those whose cosine
+    is below ``least``, by default the learned one of the language; so is every
+    text if nothing was learned.
     """
+    bounds = model.least if least is None else np.full(len(model.languages), least)
 
     def run(batch: pa.RecordBatch) -> dict:
         languages, scores = [], []
@@ -115,7 +127,7 @@ def identify(docs: DataFrame, model: Model, least: float = 0.0) -> DataFrame:
                 near = np.full((part.num_rows, 1), -1.0)
             best = near.argmax(axis=1)
             for text, i, cosine in zip(texts(part, "text"), best, near.max(axis=1)):
-                known = cosine >= least and WORD.search(text)
+                known = model.languages and cosine >= bounds[i] and WORD.search(text)
                 languages.append(model.languages[i] if known else UNKNOWN)
                 scores.append(min(max(float(cosine), 0.0), 1.0) if known else 0.0)
         return {"doc_id": batch.column("doc_id"), "lang_pred": languages, "score": scores}

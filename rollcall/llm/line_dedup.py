@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from rollcall.llm.arrow import doc_key, map_texts, staged, texts
+from rollcall.llm.arrow import doc_key, map_texts, spare, staged, texts
 from rollcall.llm.cuckoo import SLOTS, CuckooFilter
 from rollcall.llm.hashing import Spans, mixed, utf8, words
 
@@ -190,14 +190,15 @@ def without_repeated_lines(docs: DataFrame, index: LineIndex | None = None) -> D
     """
     index = index or LineIndex.empty(docs.sparkSession).insert(docs)
     names = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    found = docs.select(*names, doc_key().alias("_doc"), F.xxhash64("text").alias("_hash")).join(
-        index.surplus().select(F.col("doc").alias("_doc"), F.col("text_hash").alias("_hash"),
-                               F.col("places").alias("_places")),
-        ["_doc", "_hash"], "left").select(*names, "_places")
+    doc, text_hash, gone_at = (spare(docs, name) for name in ("_doc", "_hash", "_places"))
+    found = docs.select(*names, doc_key().alias(doc), F.xxhash64("text").alias(text_hash)).join(
+        index.surplus().select(F.col("doc").alias(doc), F.col("text_hash").alias(text_hash),
+                               F.col("places").alias(gone_at)),
+        [doc, text_hash], "left").select(*names, gone_at)
 
     def kept(batch: pa.RecordBatch) -> dict:
         out, lines, dropped = [], [], []
-        for text, places in zip(texts(batch, "text"), batch.column("_places").to_pylist()):
+        for text, places in zip(texts(batch, "text"), batch.column(gone_at).to_pylist()):
             lines.append(text.count("\n") + 1)
             dropped.append(len(places or ()))
             if places:

@@ -80,7 +80,11 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 2, seed:
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """``docs`` without those near a document of smaller id; all columns stay."""
+    """``docs`` without those near a document of smaller id; all columns stay.
+
+    Rows that share the smallest id of a group all stay. Texts without words, null
+    ones too, are one group.
+    """
     found = near_duplicates(docs)
     later = found.filter(~F.col("doc_id").eqNullSafe(F.col("component_id")))
     return without(docs, later)

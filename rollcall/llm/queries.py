@@ -61,9 +61,13 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
-    """The language of each document, learned from the four fifths that are not held out."""
+    """The language of each document, learned from the four fifths that are not held out.
+
+    Every text with a letter gets a language, however far it is from all of them.
+    """
     docs, out = read(spark, root, "documents"), held_out(5, 0)
-    return language.identify(docs, language.fit(docs, ~out)).select("doc_id", out.alias("held_out"), "lang_pred", "score")
+    found = language.identify(docs, language.fit(docs, ~out), least=0.0)
+    return found.select("doc_id", out.alias("held_out"), "lang_pred", "score")
 
 
 def page_texts(spark: SparkSession, root: str) -> DataFrame:

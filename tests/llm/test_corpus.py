@@ -36,8 +36,9 @@ ROWS = [(i * 3, t) for i, t in enumerate(TEXTS)] + [(None, BASE[2])]
 @pytest.fixture(scope="module")
 def docs(spark):
     # columns with names that operators use themselves
-    rows = [(i, t, "x", 1, 2) for i, t in ROWS]
-    return spark.createDataFrame(rows, "doc_id long, text string, places string, row int, n_lines int").repartition(3)
+    rows = [(i, t, "x", 1, 2, "d", "h", "p") for i, t in ROWS]
+    return spark.createDataFrame(rows, "doc_id long, text string, places string, row int, n_lines int, _doc string, "
+                                       "_hash string, _places string").repartition(3)
 
 
 @pytest.fixture(scope="module")
@@ -225,6 +226,9 @@ def test_languages_and_rejection(spark, empty):
     model = language.fit(known, F.col("doc_id") % 5 != 0)
     got = by_id(language.identify(known, model))
     assert all(got[i]["lang_pred"] == lang for i, _, lang in rows)
+    far = spark.createDataFrame([(1, "dyf chyf ghyd " * 9)], "doc_id long, text string")
+    assert language.identify(far, model).first()["lang_pred"] == "und"
+    assert language.identify(far, model, least=0.0).first()["lang_pred"] in say
     odd = spark.createDataFrame([(1, None), (2, "12 + 3"), (3, "")], "doc_id long, text string")
     assert {r["lang_pred"] for r in language.identify(odd, model).collect()} == {"und"}
     assert language.fit(known.limit(0), F.lit(True)).languages == []
