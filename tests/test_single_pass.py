@@ -66,3 +66,16 @@ def test_a_new_log_is_written_without_looking_at_its_dates_first(spark, root, mo
     path = os.path.join(tempfile.mkdtemp(prefix="rollcall-test-log-"), "events")
     assert eventlog.append_events(spark, base.event_log(spark, root, with_payload=True), path) == 2
     assert not any("device_requests.parquet" in names for names in looked)
+
+
+def test_the_log_leaves_out_rejected_requests_before_rows_move(spark, root):
+    log = base.device_event_log(spark, root)
+    plan = log._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1 and "Union" not in plan
+    rows = [scan(1, "2026-08-03 06:50:00"), scan(2, "2026-08-03 06:50:03"), scan(1, "2026-08-03 06:50:00"),
+            scan(2, "2026-08-03 06:50:03"), scan(3, "2026-08-03 06:51:00", value="unknown card"),
+            scan(4, "2026-08-03 06:52:00", method="face"), scan(5, "2026-08-03 06:53:00", key="unknown key")]
+    d = dims(spark)
+    found = checkin.device_log(spark.createDataFrame(rows, SCHEMAS["device_requests"]), d["devices"], d["credentials"],
+                               d["people_ref"], d["schedules_ref"])
+    assert sorted((r.id, r.flagged_reason) for r in found.collect()) == [(1, None), (2, checkin.DUPLICATE_REASON)]
