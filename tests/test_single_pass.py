@@ -6,7 +6,7 @@ import tempfile
 
 import pytest
 
-from rollcall.operators import checkin
+from rollcall.operators import checkin, reports, rollup
 from rollcall.plans import base, jobs
 from rollcall.sources import eventlog
 from rollcall.sources.schemas import SCHEMAS
@@ -79,3 +79,18 @@ def test_the_log_leaves_out_rejected_requests_before_rows_move(spark, root):
     found = checkin.device_log(spark.createDataFrame(rows, SCHEMAS["device_requests"]), d["devices"], d["credentials"],
                                d["people_ref"], d["schedules_ref"])
     assert sorted((r.id, r.flagged_reason) for r in found.collect()) == [(1, None), (2, checkin.DUPLICATE_REASON)]
+
+
+def test_absences_are_filled_and_streaks_found_in_one_pass_over_daily_rows(spark):
+    daily = spark.createDataFrame(
+        [("s", "p", "student", dt.date(2026, 8, 3), "Hadir", "06:50:00", None, 1)],
+        "school_id string, person_id string, person_type string, date date, status string, first_check_in string, "
+        "last_check_out string, total_events int")
+    calendar = spark.createDataFrame([("s", dt.date(2026, 8, 3)), ("s", dt.date(2026, 8, 4))], "school_id string, date date")
+    expected = spark.createDataFrame([("s", "p", "student")], "school_id string, person_id string, person_type string")
+    filled = rollup.absence_fill(daily, calendar, expected)
+    assert sorted((r.date.day, r.status, r.total_events) for r in filled.collect()) == [(3, "Hadir", 1), (4, "Alpa", 0)]
+    assert filled._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 3
+    streaks = reports.attendance_streaks(filled, calendar)
+    assert [tuple(r) for r in streaks.collect()] == [("s", "p", 1, dt.date(2026, 8, 3), 0)]
+    assert streaks._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 4
