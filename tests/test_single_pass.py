@@ -11,6 +11,7 @@ from rollcall.plans import base, jobs
 from rollcall.sources import eventlog
 from rollcall.sources.schemas import SCHEMAS
 from rollcall.streaming import streams
+from rollcall.streaming.incremental import EventLogWriter
 from tests.fixtures import GATE_KEY, dims, scan
 
 
@@ -94,3 +95,24 @@ def test_absences_are_filled_and_streaks_found_in_one_pass_over_daily_rows(spark
     streaks = reports.attendance_streaks(filled, calendar)
     assert [tuple(r) for r in streaks.collect()] == [("s", "p", 1, dt.date(2026, 8, 3), 0)]
     assert streaks._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 4
+
+
+def test_micro_batches_use_adaptive_execution_and_keep_nothing_in_memory(spark, root, monkeypatch):
+    batch = spark.createDataFrame([("device", *scan(1, "2026-08-03 06:50:00"))],
+                                  "channel string, request_id long, received_at timestamp, device_key string, body string")
+    batch = batch.selectExpr("*", "cast(null as struct<user_id: string, school_id: string, role: string, exp: bigint>) as claims",
+                             "cast(null as string) as x_forwarded_for", "cast(null as string) as remote_addr")
+    seen = []
+    log = os.path.join(tempfile.mkdtemp(prefix="rollcall-test-log-"), "events")
+
+    def hook(session, dates):
+        seen.append((session.conf.get("spark.sql.adaptive.enabled"), session._jsc.getPersistentRDDs().size()))
+
+    before = spark._jsc.getPersistentRDDs().size()
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        EventLogWriter(root, log, [hook])(batch, 0)
+        assert spark.conf.get("spark.sql.adaptive.enabled") == "false"
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert seen == [("true", before)] and eventlog.read_event_log(spark, log).count() == 1
