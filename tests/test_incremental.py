@@ -1,5 +1,6 @@
 """The incremental event-log writer equals a full rebuild, whatever the batch split and order."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 from rollcall.operators import checkin, rollup
 from rollcall.sources import eventlog
 from rollcall.sources.schemas import EVENT_LOG_COLUMNS, SCHEMAS
-from rollcall.streaming.incremental import EventLogWriter, daily_hook
-from rollcall.streaming.streams import read_derived
+from rollcall.streaming.incremental import EventLogWriter, daily_hook, replace_dates
+from rollcall.streaming.streams import UNION_SCHEMA, read_derived
 from tests.fixtures import CARD, dims, scan
 
 
@@ -123,3 +124,27 @@ def test_daily_rows_merge_from_sums_of_log_files(spark):
     day = run(rows[5:], 4)["2026-07-20"]
     assert day.has_anomaly and day.total_events == 5
     assert not first & files()
+
+
+def test_a_stream_of_device_scans_needs_no_tables_of_the_teacher_route(spark):
+    root = tempfile.mkdtemp(prefix="rollcall-test-dims-")
+    for name in ("devices", "credentials", "people_ref", "schedules_ref"):
+        dims(spark)[name].write.parquet(os.path.join(root, f"{name}.parquet"))
+    log = os.path.join(tempfile.mkdtemp(prefix="rollcall-test-log-"), "events")
+    writer = EventLogWriter(root, log, channels=("device",))
+    for number, row in enumerate([scan(1, "2026-07-20 09:00:00"), scan(2, "2026-07-20 09:00:03")]):
+        request, at, key, body = row
+        writer(spark.createDataFrame([("device", request, at, key, None, None, None, body)], UNION_SCHEMA), number)
+    assert {r.id: r.flagged_reason for r in eventlog.read_event_log(spark, log).collect()} == {
+        1: None, 2: "duplicate_scan_within_5s"}
+
+
+def test_replaced_dates_lose_rows_that_are_no_longer_there(spark):
+    out = os.path.join(tempfile.mkdtemp(prefix="rollcall-test-dates-"), "table")
+    days = [dt.date(2026, 7, d) for d in (20, 21, 22)]
+    rows = lambda *found: spark.createDataFrame(found, "n int, date date")
+    replace_dates(spark, rows((1, days[0]), (2, days[1]), (3, days[2])), days, out)
+    replace_dates(spark, rows((4, days[0])), days[:2], out)
+    assert sorted(map(tuple, read_derived(spark, out).collect())) == [(3, days[2]), (4, days[0])]
+    replace_dates(spark, rows((4, days[0])).limit(0), days[:1], out)
+    assert [tuple(r) for r in read_derived(spark, out).collect()] == [(3, days[2])]
