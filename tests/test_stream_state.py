@@ -46,8 +46,17 @@ def test_repeat_flags_survive_late_and_redelivered_scans():
             for day in {t // DAY, (t + 5) // DAY}:
                 days.setdefault(day, []).append((request, t))
         for day, rows in days.items():
-            frame = pd.DataFrame(rows, columns=["request_id", "t"])
-            for out in update(("p", "student", "rfid", day), [frame], states.setdefault(day, State())):
+            frame = pd.DataFrame(rows, columns=["request_id", "t"]).assign(person_id="p")
+            for out in update((0, "student", "rfid", day), [frame], states.setdefault(day, State())):
                 flags |= dict(zip(out["request_id"], out["flagged"]))
     assert flags == {1: False, 5: True, 2: True, 4: False, 3: True, 8: False, 7: True, 6: False}
     assert set(states) == {0, 39, 40, 41}
+
+
+def test_repeat_flags_of_people_in_one_state_are_apart():
+    state, flags, update = State(), {}, streams._repeat_flag_state(5)
+    for batch in ([(1, "a", 10), (2, "b", 12), (3, "b", 20)], [(4, "a", 13), (5, "b", 18), (2, "b", 12)]):
+        frame = pd.DataFrame(batch, columns=["request_id", "person_id", "t"])
+        for out in update((0, "student", "rfid", 0), [frame], state):
+            flags |= {r.request_id: (r.person_id, bool(r.flagged)) for r in out.itertuples()}
+    assert flags == {1: ("a", False), 2: ("b", False), 3: ("b", True), 4: ("a", True), 5: ("b", False)}
