@@ -170,3 +170,13 @@ def test_nested_objects_dont_spoil_a_scan(spark):
     v = verdicts(spark, [scan(1, "2026-07-20 09:00:00", body=json.dumps(body)),
                          scan(2, "2026-07-20 10:00:00", body=json.dumps({**body, "method": 1}))])
     assert v[1].status == "accepted" and v[2].reason == "invalid_body"
+
+
+def test_face_scans_are_the_requests_left_processing(spark):
+    face = lambda n, **kw: scan(n, "2026-07-20 09:00:00", body=json.dumps(
+        {"method": "face", "event_type": "check_in", "image_base64": "made up"} | kw.pop("more", {})), **kw)
+    rows = [face(1), face(1), face(2, key="no such key"), face(3, more={"image_base64": ""}), scan(4, "2026-07-20 09:00:00"),
+            face(5, more={"event_type": "lunch"}), face(6, key=LAB_KEY)]
+    found = checkin.face_scans(device_requests(spark, rows), dims(spark)["devices"]).collect()
+    assert sorted(map(tuple, found)) == [(1, SCHOOL), (6, SCHOOL)]
+    assert {n for n, v in verdicts(spark, rows).items() if v.status == "processing"} == {1, 6}
