@@ -1,3 +1,4 @@
+import datetime as dt
 import json
 
 from pyspark.sql import functions as F
@@ -180,3 +181,22 @@ def test_face_scans_are_the_requests_left_processing(spark):
     found = checkin.face_scans(device_requests(spark, rows), dims(spark)["devices"]).collect()
     assert sorted(map(tuple, found)) == [(1, SCHOOL), (6, SCHOOL)]
     assert {n for n, v in verdicts(spark, rows).items() if v.status == "processing"} == {1, 6}
+
+
+def test_scans_without_a_class_are_spread_when_lessons_are_looked_up(spark):
+    lessons = dims(spark)["schedules_ref"]
+    start = dt.datetime(2026, 7, 20, 7)
+    # made-up gate scans of one Monday
+    rows = [(None, start + dt.timedelta(seconds=n)) for n in range(500)]
+    scans = spark.createDataFrame(rows, "class_of_device string, recorded_at timestamp_ntz")
+    usual = {name: spark.conf.get(name) for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        found = checkin.resolve_lesson(scans, lessons, "class_of_device", "class_id").select(
+            "schedule_id", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+    assert len(found) == 500 and {r.schedule_id for r in found} == {None}
+    assert len({r.task for r in found}) > 1
